@@ -45,4 +45,4 @@ def mmddyyyy_date(col: Column | str) -> Column:
     Text such as ``D/S``, a short or long value, or an impossible day (``02302016``) gives NULL.
     """
     c = _col(col)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, F.lit("MMddyyyy")))
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))

@@ -8,15 +8,29 @@ session's shared checkpoint folder and return the table as read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from landfall.plans import analytics, dimensions
-from landfall.plans.fact import build_fact, read_staged_fact, stage_fact
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.plans import analytics, climate, dimensions, validation
+from landfall.plans.fact import (
+    build_fact,
+    dedup_fact,
+    read_staged_fact,
+    reload_month,
+    stage_fact,
+    upsert_into,
+)
+from landfall.schemas import FACT_SCHEMA, RAW_TABLES
 from landfall.session import scratch_path
-from landfall.sinks.parquet import write_parquet
+from landfall.sinks.parquet import write_parquet, write_partitioned
 from landfall.sources.tables import read_table
 
 
+_log = logging.getLogger(__name__)
+
+
 # --- shared inputs -----------------------------------------------------------------------------
 
 
@@ -202,8 +216,6 @@ def enriched_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Denormalised fact rows, written partitioned by extract month and read back."""
     path = scratch_path(spark, "enriched_arrivals")
     df = analytics.enriched_arrivals(fact(spark, root), weather(spark, root), states(spark, root))
-    from landfall.sinks.parquet import write_partitioned
-
     write_partitioned(df, path, ("i94yr", "i94mon"))
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -216,3 +228,144 @@ def ports_without_airport(spark: SparkSession, root: str) -> DataFrame:
 def port_airport_match(spark: SparkSession, root: str) -> DataFrame:
     """Ports of entry that match US airports."""
     return analytics.port_airport_match(fact(spark, root), airports(spark, root))
+
+
+# --- fact maintenance --------------------------------------------------------------------------
+
+
+def staged_fact_read(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the fact and read it back whole, in the fact's column order."""
+    path = scratch_path(spark, "arrivals")
+    stage_fact(fact(spark, root), path)
+    return read_staged_fact(spark, path)
+
+
+def arrivals_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One fact row per record id, staged; logs how many repeated rows were removed.
+
+    Input and output rows are counted by observations on the same write, so the report costs no
+    extra pass over the data.
+    """
+    seen, kept = Observation("arrival_rows_in"), Observation("arrival_rows_out")
+    rows_in = fact(spark, root).observe(seen, F.count(F.lit(1)).alias("rows"))
+    deduped = dedup_fact(rows_in).observe(kept, F.count(F.lit(1)).alias("rows"))
+    path = scratch_path(spark, "arrivals_dedup")
+    write_parquet(deduped, path)
+    removed = seen.get["rows"] - kept.get["rows"]
+    _log.info("arrivals_dedup removed %d repeated rows", removed)
+    return spark.read.schema(FACT_SCHEMA).parquet(path)
+
+
+def arrivals_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge extract months 1-6 into an empty fact table, then all twelve months, by record id."""
+    built = fact(spark, root)
+    base = scratch_path(spark, "arrivals_merge")
+    first = upsert_into(spark, None, built.filter(F.col("i94mon").between(1, 6)), f"{base}/v1")
+    second = upsert_into(spark, first, built, f"{base}/v2")
+    return spark.read.schema(FACT_SCHEMA).parquet(second)
+
+
+def arrivals_month_reload(spark: SparkSession, root: str, year: int = 2016, month: int = 7) -> DataFrame:
+    """Stage the fact, rebuild one extract month in place, and read the whole fact back."""
+    path = scratch_path(spark, "arrivals")
+    raw = read_table(spark, root, "arrival_records")
+    stage_fact(build_fact(raw), path)
+    reload_month(spark, raw, path, year, month)
+    return read_staged_fact(spark, path)
+
+
+# --- validation --------------------------------------------------------------------------------
+
+
+def arrival_numeric_casts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten numeric raw columns as whole numbers."""
+    return validation.arrival_numeric_casts(read_table(spark, root, "arrival_records"))
+
+
+def sas_day_decoding(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival and departure day counts as ISO date text."""
+    return validation.sas_day_decoding(read_table(spark, root, "arrival_records"))
+
+
+def late_arrival_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records arriving before their extract month, written to a validation table."""
+    return _written(spark, validation.late_arrival_records(fact(spark, root)), "late_arrivals")
+
+
+def departure_before_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Records departing before they arrived, written to a quarantine table."""
+    return _written(
+        spark, validation.departure_before_arrival(fact(spark, root)), "departure_before_arrival"
+    )
+
+
+def unknown_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes on arrival records missing from the country lookup."""
+    return validation.unknown_country_codes(
+        fact(spark, root), read_table(spark, root, "country_codes")
+    )
+
+
+def unknown_state_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Destination codes on arrival records missing from the state lookup."""
+    return validation.unknown_state_codes(fact(spark, root), read_table(spark, root, "state_codes"))
+
+
+def distinct_destination_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct destination codes on arrival records."""
+    return validation.distinct_destination_codes(read_table(spark, root, "arrival_records"))
+
+
+def arrival_record_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and distinct counts of every raw arrival column."""
+    return validation.column_profile(read_table(spark, root, "arrival_records"))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every raw input table."""
+    return validation.table_row_counts({n: read_table(spark, root, n) for n in RAW_TABLES})
+
+
+def overstays_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Departures after the admitted-until date, per residence country."""
+    return validation.overstays_by_country(read_table(spark, root, "arrival_records"))
+
+
+def country_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature-side country spellings and how many lookup codes each matches."""
+    return validation.country_name_matches(
+        read_table(spark, root, "city_temperatures"), read_table(spark, root, "country_codes")
+    )
+
+
+def airports_by_region_type(spark: SparkSession, root: str) -> DataFrame:
+    """Airfields per country and type."""
+    return validation.airports_by_region_type(read_table(spark, root, "airport_codes"))
+
+
+# --- climate -----------------------------------------------------------------------------------
+
+
+def country_temperature_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean temperature per country and its yearly change."""
+    return climate.country_temperature_trend(read_table(spark, root, "city_temperatures"))
+
+
+def warmest_month_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Warmest calendar month of each country."""
+    return climate.warmest_month_by_country(read_table(spark, root, "city_temperatures"))
+
+
+def country_warming_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Warming trend per country in degrees per decade."""
+    return climate.country_warming_slope(read_table(spark, root, "city_temperatures"))
+
+
+def temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly city temperatures with gaps filled by interpolation."""
+    return climate.temperature_gap_fill(read_table(spark, root, "city_temperatures"))
+
+
+def city_climate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Five climate clusters of cities by monthly normals."""
+    return climate.city_climate_clusters(read_table(spark, root, "city_temperatures"))

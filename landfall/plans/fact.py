@@ -85,3 +85,40 @@ def reload_month(
     """
     rows = build_fact(raw).filter((F.col("i94yr") == year) & (F.col("i94mon") == month))
     stage_fact(rows, staged_path, replace="present")
+
+
+def merge_by_key(
+    current: DataFrame | None, incoming: DataFrame, key: str = "cicid"
+) -> DataFrame:
+    """Rows of ``current`` merged with ``incoming`` by ``key``: new keys are inserted, existing
+    keys take the incoming row. Incoming rows with equal keys are copies and give one row.
+
+    Both sides are unioned with a priority and reduced per key in one aggregation, a single
+    shuffle with a partial aggregate per task, instead of an anti-join plus a deduplication.
+    Merging the same batch again gives the same rows.
+    """
+    cols = list(incoming.columns)
+    tagged = incoming.select(F.lit(1).alias("_prio"), *cols)
+    if current is not None:
+        tagged = current.select(F.lit(0).alias("_prio"), *cols).unionByName(tagged)
+    others = [c for c in cols if c != key]
+    merged = tagged.groupBy(key).agg(
+        F.max_by(F.struct(*others), F.col("_prio")).alias("_row")
+    )
+    return merged.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*cols)
+
+
+def upsert_into(
+    spark: SparkSession, table_path: str | None, incoming: DataFrame, new_path: str,
+    key: str = "cicid",
+) -> str:
+    """Merge ``incoming`` into the Parquet table at ``table_path`` and write the result to
+    ``new_path``, a new snapshot folder; returns ``new_path``.
+
+    Writing a new snapshot instead of overwriting in place keeps the previous snapshot readable
+    until the merge has fully succeeded, so a failed merge leaves the table as it was.
+    """
+    current = spark.read.schema(incoming.schema).parquet(table_path) if table_path else None
+    merged = merge_by_key(current, incoming, key)
+    merged.write.mode("errorifexists").parquet(new_path)
+    return new_path
