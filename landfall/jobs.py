@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans import analytics, climate, dimensions, validation
+from landfall.plans import analytics, climate, dimensions, validation, warehouse
 from landfall.plans.fact import (
     build_fact,
     dedup_fact,
@@ -369,3 +369,50 @@ def temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 def city_climate_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Five climate clusters of cities by monthly normals."""
     return climate.city_climate_clusters(read_table(spark, root, "city_temperatures"))
+
+
+# --- warehouse ---------------------------------------------------------------------------------
+
+
+def new_warehouse(spark: SparkSession, label: str = "warehouse") -> warehouse.Warehouse:
+    """A fresh warehouse (staging folder, database and its folder) under the shared folder."""
+    base = scratch_path(spark, label)
+    suffix = base.rsplit("-", 1)[-1]
+    return warehouse.Warehouse(f"{base}/staging", f"landfall_{suffix}", f"{base}/tables")
+
+
+def warehouse_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run into a new warehouse; returns the quality report."""
+    return warehouse.daily_run(spark, root, new_warehouse(spark))
+
+
+def warehouse_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Load the five tables, then report every table's row count and pass flag."""
+    wh = new_warehouse(spark)
+    warehouse.daily_run(spark, root, wh, until="load_dates")
+    return warehouse.quality_gate(spark, wh)
+
+
+def warehouse_table_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged fact into the arrivals table twice, the second time from a copy with
+    the columns in reverse order; returns the table's rows after the second load."""
+    wh = new_warehouse(spark)
+    staged = wh.staged("arrivals")
+    stage_fact(fact(spark, root), staged)
+    warehouse.create_tables(spark, wh, ["arrivals"])
+    warehouse.load_full_refresh(spark, wh, "arrivals")
+    reversed_copy = read_staged_fact(spark, staged)
+    reversed_copy = reversed_copy.select(*reversed(reversed_copy.columns))
+    wh2 = warehouse.Warehouse(f"{wh.staging_root}-reversed", wh.database, wh.location)
+    write_parquet(reversed_copy, wh2.staged("arrivals"))
+    warehouse.load_full_refresh(spark, wh2, "arrivals")
+    return warehouse.warehouse_rows(spark, wh, "arrivals")
+
+
+def warehouse_restart_after_stop(
+    spark: SparkSession, root: str, stopped_after: str = "load_states"
+) -> DataFrame:
+    """Stop a daily run after one step, start it again, and return the restarted run's report."""
+    wh = new_warehouse(spark)
+    warehouse.daily_run(spark, root, wh, until=stopped_after)
+    return warehouse.daily_run(spark, root, wh)
