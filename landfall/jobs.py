@@ -24,6 +24,7 @@ from landfall.plans.fact import (
 )
 from landfall.schemas import FACT_SCHEMA, RAW_TABLES
 from landfall.session import scratch_path
+from landfall.streaming import arrivals
 from landfall.sinks.parquet import write_parquet, write_partitioned
 from landfall.sources.tables import read_table
 
@@ -416,3 +417,33 @@ def warehouse_restart_after_stop(
     wh = new_warehouse(spark)
     warehouse.daily_run(spark, root, wh, until=stopped_after)
     return warehouse.daily_run(spark, root, wh)
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+
+def streaming_port_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the arrival records through the running port and day counts; return the counts."""
+    base = scratch_path(spark, "port_daily_counts")
+    arrivals.stream_port_daily_counts(
+        spark, root, f"{base}/checkpoint", f"{base}/counts", pattern="arrival_records.parquet"
+    )
+    return spark.read.parquet(f"{base}/counts").select("i94port", "arrival_date", "arrivals")
+
+
+def streaming_arrivals_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the arrival records into a fact folder, each record id once; return the folder."""
+    base = scratch_path(spark, "arrivals_dedup_stream")
+    arrivals.stream_dedup_into_fact(
+        spark, root, f"{base}/checkpoint", f"{base}/fact", pattern="arrival_records.parquet"
+    )
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{base}/fact").select(*FACT_SCHEMA.names)
+
+
+def streaming_fact_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the arrival records into the partitioned fact folder; return it read back."""
+    base = scratch_path(spark, "fact_stream")
+    arrivals.stream_fact_sink(
+        spark, root, f"{base}/checkpoint", f"{base}/fact", pattern="arrival_records.parquet"
+    )
+    return read_staged_fact(spark, f"{base}/fact")
