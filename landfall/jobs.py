@@ -13,10 +13,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans import analytics, climate, dimensions, validation, warehouse
+from landfall.plans import analytics, climate, dimensions, sketches, validation, warehouse
 from landfall.plans.fact import (
     build_fact,
     dedup_fact,
+    fact_columns,
     read_staged_fact,
     reload_month,
     stage_fact,
@@ -447,3 +448,39 @@ def streaming_fact_sink(spark: SparkSession, root: str) -> DataFrame:
         spark, root, f"{base}/checkpoint", f"{base}/fact", pattern="arrival_records.parquet"
     )
     return read_staged_fact(spark, f"{base}/fact")
+
+
+# --- approximate summaries and sampling --------------------------------------------------------
+
+
+def approx_distinct_admissions_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct admission numbers per residence country."""
+    return sketches.approx_distinct_admissions_by_country(read_table(spark, root, "arrival_records"))
+
+
+def approx_age_quantiles_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile age per port."""
+    return sketches.approx_age_quantiles_by_port(fact(spark, root))
+
+
+def approx_top_ports(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest ports of entry."""
+    return sketches.approx_top_ports(fact(spark, root))
+
+
+def arrivals_stratified_sample(
+    spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A repeatable sample of fact rows drawn within each port of entry.
+
+    Rows are identified by their file and position in it, so copies of a record are drawn
+    independently and the draw does not depend on how the files are split into tasks.
+    """
+    raw = read_table(spark, root, "arrival_records")
+    rows = raw.select(
+        *fact_columns(),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    kept = sketches.stratified_sample(rows, "i94port", fraction, seed, ["_file", "_row"])
+    return kept.drop("_file", "_row")
