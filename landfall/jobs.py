@@ -13,7 +13,15 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans import analytics, climate, dimensions, sketches, validation, warehouse
+from landfall.plans import (
+    analytics,
+    climate,
+    dimensions,
+    models,
+    sketches,
+    validation,
+    warehouse,
+)
 from landfall.plans.fact import (
     build_fact,
     dedup_fact,
@@ -484,3 +492,18 @@ def arrivals_stratified_sample(
     )
     kept = sketches.stratified_sample(rows, "i94port", fraction, seed, ["_file", "_row"])
     return kept.drop("_file", "_row")
+
+
+# --- models ------------------------------------------------------------------------------------
+
+
+def overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the overstay model on departed travellers and score every open arrival."""
+    rows = models.overstay_rows(read_table(spark, root, "arrival_records")).checkpoint()
+    model, _ = models.train_overstay_model(rows)
+    return models.score_open_arrivals(model, rows)
+
+
+def port_arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's arrivals per port of entry from the monthly history."""
+    return models.port_arrival_forecast(fact(spark, root))
