@@ -1,0 +1,82 @@
+"""Statistical-package (SAS) extracts: decoded in parallel, one file per task.
+
+The files are listed and read as binary rows; each task decodes its files with
+``pandas.read_sas`` in chunks, so no task holds more than one chunk of decoded rows at a time and
+every file is decoded where it is read. SAS stores a missing number as a missing value, which
+becomes NULL here. Dates formatted as SAS dates come back as day counts since 1960-01-01, the
+same as unformatted date columns. SAS pads text with blanks and stores a missing text value as
+blanks, so trailing blanks are removed and blank text becomes NULL.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_SAS_EPOCH = pd.Timestamp("1960-01-01")
+
+# What pandas returns for an IBM hexadecimal zero (all bytes 0) in a transport file: 16 ** -65.
+_XPORT_ZERO = 16.0 ** -65
+
+
+def _decoder(schema: T.StructType, fmt: str | None, encoding: str, chunk_rows: int):
+    names = [f.name for f in schema.fields]
+    kinds = {f.name: f.dataType for f in schema.fields}
+
+    def column(chunk: pd.DataFrame, name: str, kind: str) -> pd.Series:
+        match = {c.lower(): c for c in chunk.columns}.get(name.lower())
+        if match is None:
+            return pd.Series([None] * len(chunk), index=chunk.index, dtype=object)
+        s = chunk[match]
+        dtype = kinds[name]
+        if pd.api.types.is_datetime64_any_dtype(s):
+            s = (s - _SAS_EPOCH).dt.days.astype("float64")
+        if isinstance(dtype, T.StringType):
+            s = s.map(lambda v: v.decode(encoding) if isinstance(v, bytes) else v)
+            s = s.map(lambda v: v.rstrip(" ") if isinstance(v, str) else v)
+            return s.where(s.notna() & (s != ""), None).astype(object)
+        s = pd.to_numeric(s, errors="coerce").astype("float64")
+        if kind == "xport":
+            s = s.mask(s == _XPORT_ZERO, 0.0)
+        if isinstance(dtype, (T.LongType, T.IntegerType)):
+            return s.round().astype("Int64")
+        return s
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                kind = fmt or ("xport" if str(path).lower().endswith((".xpt", ".xport")) else "sas7bdat")
+                reader = pd.read_sas(
+                    io.BytesIO(content), format=kind, encoding=encoding, chunksize=chunk_rows
+                )
+                with reader:
+                    for chunk in reader:
+                        yield pd.DataFrame({n: column(chunk, n, kind) for n in names})
+
+    return decode
+
+
+def read_sas_extracts(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str | None = None,
+    encoding: str = "utf-8",
+    chunk_rows: int = 50_000,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Decode every SAS file under ``path`` (``.sas7bdat`` or transport ``.xpt``) into ``schema``.
+
+    Columns are matched by name without regard to case; a declared column missing from a file is
+    NULL. ``fmt`` forces ``"sas7bdat"`` or ``"xport"``; by default the file extension decides.
+    A single file must stay under 2 GiB, the largest binary value Spark can hold.
+    """
+    reader = spark.read.format("binaryFile")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(path).select("path", "content")
+    return files.mapInPandas(_decoder(schema, fmt, encoding, chunk_rows), schema)
