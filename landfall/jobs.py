@@ -500,7 +500,7 @@ def arrivals_stratified_sample(
 def overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the overstay model on departed travellers and score every open arrival."""
     rows = models.overstay_rows(read_table(spark, root, "arrival_records")).checkpoint()
-    model, _ = models.train_overstay_model(rows)
+    model, _ = models.train_overstay_model(rows, scratch_path(spark, "overstay_model"))
     return models.score_open_arrivals(model, rows)
 
 

@@ -72,12 +72,18 @@ def _held_out(rows: DataFrame, share: int = 5) -> tuple[DataFrame, DataFrame]:
     return rows.filter(bucket != 0), rows.filter(bucket == 0)
 
 
-def train_overstay_model(rows: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit on departed travellers, holding out a fifth of them; returns the model and its
-    area under the ROC curve on the held-out part."""
+def train_overstay_model(rows: DataFrame, model_path: str) -> tuple[PipelineModel, float]:
+    """Fit on departed travellers, holding out a fifth of them, and save the model to
+    ``model_path``; returns the saved model as loaded back and its area under the ROC curve on
+    the held-out part.
+
+    Scoring uses the loaded model: it carries no training summary, which would tie the model's
+    tasks to the session that trained it.
+    """
     labelled = rows.filter(F.col("label").isNotNull())
     train, test = _held_out(labelled)
-    model = overstay_pipeline().fit(train)
+    overstay_pipeline().fit(train).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     _log.info("overstay model: held-out area under ROC %.4f", auc)
     return model, auc

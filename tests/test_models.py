@@ -10,11 +10,11 @@ from landfall import jobs
 from landfall.plans import models
 
 
-def test_overstay_model_beats_chance_on_held_out(spark, sf001):
+def test_overstay_model_beats_chance_on_held_out(spark, sf001, scratch):
     rows = models.overstay_rows(jobs.read_table(spark, sf001, "arrival_records")).checkpoint()
-    _, auc = models.train_overstay_model(rows)
+    model, auc = models.train_overstay_model(rows, f"{scratch}/model")
     assert auc > 0.6
-    scored = models.score_open_arrivals(*[models.train_overstay_model(rows)[0], rows])
+    scored = models.score_open_arrivals(model, rows)
     open_ids = rows.filter("label IS NULL").count()
     assert scored.count() == open_ids
     assert scored.filter((F.col("overstay_risk") < 0) | (F.col("overstay_risk") > 1)).count() == 0
