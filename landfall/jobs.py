@@ -225,7 +225,13 @@ def race_share_by_state(spark: SparkSession, root: str) -> DataFrame:
 def enriched_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Denormalised fact rows, written partitioned by extract month and read back."""
     path = scratch_path(spark, "enriched_arrivals")
-    df = analytics.enriched_arrivals(fact(spark, root), weather(spark, root), states(spark, root))
+    # The weather dimension has one row per country lookup row, and the states dimension at
+    # most one per demographics row, so counting those two inputs bounds both dimensions.
+    df = analytics.enriched_arrivals(
+        fact(spark, root), weather(spark, root), states(spark, root),
+        weather_rows=read_table(spark, root, "country_codes").count(),
+        states_rows=read_table(spark, root, "city_demographics").count(),
+    )
     write_partitioned(df, path, ("i94yr", "i94mon"))
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import date_parts
 from landfall.functions.labels import age_band, climate_band, code_label
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import lookup_join, small_join
 from landfall.operators.ranking import top_with_ties
 from landfall.schemas import CLIMATE_BOUNDS, MODE_LABELS, RACES
 
@@ -215,7 +215,7 @@ def median_age_by_country(fact: DataFrame, weather: DataFrame) -> DataFrame:
         F.median("i94bir").cast("double").alias("median_age"),
     )
     names = weather.select(F.col("country_code").cast("int").alias("country_code"), "country")
-    return lookup_join(ages, names, "country_code").select(
+    return small_join(ages, names, "country_code").select(
         "country_code", "country", "travellers", "median_age"
     )
 
@@ -226,7 +226,7 @@ def arrivals_by_climate(
     """Arrivals by the climate band of the residence country: cold, mild, hot or unknown."""
     per_code = fact.groupBy("i94res").agg(_rows().alias("arrivals"))
     temps = weather.select(F.col("country_code").cast("int").alias("i94res"), "temperature")
-    banded = lookup_join(per_code, temps, "i94res").withColumn(
+    banded = small_join(per_code, temps, "i94res").withColumn(
         "band", climate_band("temperature", bounds)
     )
     return banded.groupBy("band").agg(
@@ -243,7 +243,7 @@ def climate_arrivals_correlation(fact: DataFrame, weather: DataFrame) -> DataFra
     temps = weather.filter(F.col("temperature").isNotNull()).select(
         F.col("country_code").cast("int").alias("i94res"), "temperature"
     )
-    joined = lookup_join(per_code, temps, "i94res", how="inner")
+    joined = small_join(per_code, temps, "i94res", how="inner")
     return joined.agg(
         F.count(F.lit(1)).alias("countries"),
         F.corr("temperature", F.col("arrivals").cast("double")).alias("correlation"),
@@ -260,7 +260,7 @@ def monthly_arrivals_by_country(fact: DataFrame, weather: DataFrame) -> DataFram
         F.col("i94res").alias("country_code"),
     ).agg(_rows().alias("arrivals"))
     names = weather.select(F.col("country_code").cast("int").alias("country_code"), "country")
-    return lookup_join(counts, names, "country_code").select(
+    return small_join(counts, names, "country_code").select(
         "arrival_year", "arrival_month", "country_code", "country", "arrivals"
     )
 
@@ -278,7 +278,7 @@ def citizenship_residence_pairs(fact: DataFrame, country_codes: DataFrame) -> Da
     )
     res = names.withColumnsRenamed({"code": "residence_code", "I94CTRY": "residence_country"})
     return (
-        lookup_join(lookup_join(pairs, cit, "citizenship_code"), res, "residence_code")
+        small_join(small_join(pairs, cit, "citizenship_code"), res, "residence_code")
         .select("citizenship_code", "residence_code", "citizenship_country",
                 "residence_country", "arrivals")
     )
@@ -293,7 +293,7 @@ def arrivals_by_state(fact: DataFrame, states: DataFrame) -> DataFrame:
     dim = states.select(
         "state_code", "state", "total_population", *[c for _, c in RACES]
     )
-    return lookup_join(counts, dim, "state_code").select(
+    return small_join(counts, dim, "state_code").select(
         "state_code", "state", "arrivals", "total_population", *[c for _, c in RACES]
     )
 
@@ -338,13 +338,20 @@ def race_share_by_state(states: DataFrame) -> DataFrame:
     )
 
 
-def enriched_arrivals(fact: DataFrame, weather: DataFrame, states: DataFrame) -> DataFrame:
+def enriched_arrivals(
+    fact: DataFrame,
+    weather: DataFrame,
+    states: DataFrame,
+    weather_rows: int | None = None,
+    states_rows: int | None = None,
+) -> DataFrame:
     """Each fact row with its residence country and climate, destination state and weekday.
 
-    The weather and states dimensions are lookup-sized; they are broadcast after a row-count
-    check, so the fact is streamed through without a shuffle. The weekday comes from ``arrdate``
-    directly. Unmatched lookups give NULL and no fact row is dropped or repeated (dimension keys
-    are unique).
+    The weather and states dimensions are lookup-sized. They are broadcast when their row bounds
+    (``weather_rows``, ``states_rows``, or a count of each dimension) are small, so the fact
+    streams through both joins without a shuffle. The weekday comes from ``arrdate`` directly.
+    Unmatched lookups give NULL and no fact row is dropped or repeated (dimension keys are
+    unique).
     """
     w = weather.select(
         F.col("country_code").cast("int").alias("i94res"),
@@ -356,7 +363,10 @@ def enriched_arrivals(fact: DataFrame, weather: DataFrame, states: DataFrame) ->
         F.col("state").alias("destination_state"),
         F.col("total_population").alias("destination_population"),
     )
-    out = lookup_join(lookup_join(fact, w, "i94res"), s, "i94addr")
+    out = lookup_join(
+        lookup_join(fact, w, "i94res", rows_at_most=weather_rows), s, "i94addr",
+        rows_at_most=states_rows,
+    )
     fact_cols = fact.columns
     return out.select(
         *fact_cols, "residence_country", "residence_temperature", "destination_state",

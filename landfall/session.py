@@ -31,7 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix=f"{_APP_FOLDER}-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
