@@ -31,7 +31,9 @@ from landfall.plans.fact import (
     stage_fact,
     upsert_into,
 )
-from landfall.schemas import FACT_SCHEMA, RAW_TABLES
+from landfall.functions.names import recode
+from landfall.operators import aggregates, filters, project
+from landfall.schemas import FACT_SCHEMA, LOOKUP_NAME_ALIASES, RACE_COLUMNS, RACES, RAW_TABLES
 from landfall.session import scratch_path
 from landfall.streaming import arrivals
 from landfall.sinks.parquet import write_parquet, write_partitioned
@@ -513,3 +515,96 @@ def overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def port_arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's arrivals per port of entry from the monthly history."""
     return models.port_arrival_forecast(fact(spark, root))
+
+
+# --- building blocks of the builds, over the landed tables -------------------------------------
+
+# Raw arrival columns the fact does not carry.
+UNUSED_ARRIVAL_COLUMNS = ("count", "visapost", "occup", "matflag", "biryear", "insnum")
+
+
+def arrival_records_for_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Raw arrival records without the six columns the fact never uses."""
+    return project.drop_columns(read_table(spark, root, "arrival_records"), UNUSED_ARRIVAL_COLUMNS)
+
+
+def airport_code_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The five airport columns the airports dimension keeps, for every airfield."""
+    return project.select_columns(
+        read_table(spark, root, "airport_codes"), ["ident", "type", "name", "iso_country", "iata_code"]
+    )
+
+
+def temperatures_snake_case(spark: SparkSession, root: str) -> DataFrame:
+    """City temperatures with SQL-safe lower snake-case column names."""
+    return project.rename_columns(read_table(spark, root, "city_temperatures"), {
+        "AverageTemperature": "average_temperature",
+        "AverageTemperatureUncertainty": "average_temperature_uncertainty",
+        "City": "city", "Country": "country", "Latitude": "latitude", "Longitude": "longitude",
+    })
+
+
+def temperatures_of_year(spark: SparkSession, root: str, year: int = 2013) -> DataFrame:
+    """City temperature rows of one year, by the prefix of their ``dt`` text."""
+    return filters.filter_year(read_table(spark, root, "city_temperatures"), "dt", year)
+
+
+def weather_by_country_name(spark: SparkSession, root: str) -> DataFrame:
+    """Per aligned country name: 2013 mean temperature and one coordinate pair."""
+    return dimensions.weather_names(read_table(spark, root, "city_temperatures"))
+
+
+def lookup_names_aliased(spark: SparkSession, root: str) -> DataFrame:
+    """Country lookup rows with the aliased name the weather match uses."""
+    lookup = read_table(spark, root, "country_codes")
+    return lookup.select(
+        F.col("Code").alias("code"), F.col("I94CTRY").alias("name"),
+        recode("I94CTRY", LOOKUP_NAME_ALIASES).alias("aliased_name"),
+    )
+
+
+def state_totals_from_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per state code, summed over raw export rows: smallest name, mean of the median ages and
+    population sums. A city counts once per race row here; the states dimension counts it once."""
+    return aggregates.grouped_summary(read_table(spark, root, "city_demographics"), "state_code", {
+        "state": ("first", "state_name"),
+        "median_age": ("avg", "median_age"),
+        "male_population": ("sum", "male_population"),
+        "female_population": ("sum", "female_population"),
+        "total_population": ("sum", "total_population"),
+    })
+
+
+def race_counts_by_state_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per state code, one column per race label holding the summed resident count."""
+    return aggregates.pivot_sum(
+        read_table(spark, root, "city_demographics"), "state_code", "race", "race_count",
+        values=[label for label, _ in RACES], names={label: column for label, column in RACES},
+    )
+
+
+def state_totals_joined_to_race_counts(spark: SparkSession, root: str) -> DataFrame:
+    """City-level state totals joined (inner, on the state code) to the per-race pivot.
+
+    The same table as the states dimension, assembled from two aggregates and a join; a state
+    without any race row would drop out.
+    """
+    demographics = read_table(spark, root, "city_demographics")
+    totals = dimensions.states_dimension(demographics).drop(*RACE_COLUMNS)
+    races = aggregates.pivot_sum(
+        demographics, "state_code", "race", "race_count",
+        values=[label for label, _ in RACES], names={label: column for label, column in RACES},
+    )
+    return totals.join(races, "state_code", "inner").select(
+        *totals.columns, *[F.col(c).cast("bigint").alias(c) for c in RACE_COLUMNS]
+    )
+
+
+def arrival_and_departure_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct arrival days followed by distinct departure days, kept as two lists: a day in
+    both appears twice and a missing departure day appears as NULL."""
+    built = fact(spark, root)
+    return aggregates.union_all(
+        aggregates.distinct_values(built, "arrdate").withColumnRenamed("arrdate", "date"),
+        aggregates.distinct_values(built, "depdate"),
+    )
