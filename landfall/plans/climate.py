@@ -148,13 +148,9 @@ def _distance(centre: Sequence[float]) -> Column:
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """Index of the nearest centre; ties go to the lower index."""
-    best, idx = _distance(centres[0]), F.lit(0)
-    for j in range(1, len(centres)):
-        d = _distance(centres[j])
-        idx = F.when(d < best, F.lit(j)).otherwise(idx)
-        best = F.least(best, d)
-    return idx
+    """Index of the nearest centre; ties go to the lower index (the first smallest distance)."""
+    d = F.array(*[_distance(c) for c in centres])
+    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
 def city_climate_clusters(
