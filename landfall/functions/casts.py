@@ -20,3 +20,17 @@ def whole_number(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     d = c.cast("double")
     return F.when((d > F.lit(_INT_LOW)) & (d < F.lit(_INT_HIGH)), d.cast("int"))
+
+
+def whole_number_equals(col: Column | str, value: int) -> Column:
+    """``whole_number(col) == value`` written as a range on the raw double.
+
+    The range compares the column itself, so a Parquet scan can push it down, where the cast
+    form could not be. ``value`` must be within the 32-bit range.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    if value > 0:
+        return (c >= F.lit(float(value))) & (c < F.lit(float(value + 1)))
+    if value < 0:
+        return (c > F.lit(float(value - 1))) & (c <= F.lit(float(value)))
+    return (c > F.lit(-1.0)) & (c < F.lit(1.0))

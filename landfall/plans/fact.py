@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.casts import whole_number
+from landfall.functions.casts import whole_number, whole_number_equals
 from landfall.functions.dates import sas_date
 from landfall.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS, FACT_SCHEMA
 from landfall.sinks.parquet import write_partitioned
@@ -40,13 +40,19 @@ def build_fact(raw: DataFrame) -> DataFrame:
     return raw.select(*fact_columns())
 
 
-def stage_fact(fact: DataFrame, path: str, replace: str = "all") -> None:
+def stage_fact(
+    fact: DataFrame, path: str, replace: str = "all", balance_files: bool = False
+) -> None:
     """Write the fact as Parquet partitioned by extract year and month.
 
     ``replace="all"`` replaces the previously staged fact; ``"present"`` replaces only the
-    months present in ``fact``.
+    months present in ``fact``. Monthly extracts arrive month by month, so by default no shuffle
+    is spent on file sizes (see ``write_partitioned``).
     """
-    write_partitioned(fact.select(*FACT_COLUMNS), path, FACT_PARTITION_COLUMNS, replace=replace)
+    write_partitioned(
+        fact.select(*FACT_COLUMNS), path, FACT_PARTITION_COLUMNS, replace=replace,
+        balance_files=balance_files,
+    )
 
 
 def read_staged_fact(
@@ -80,11 +86,14 @@ def reload_month(
 ) -> None:
     """Rebuild one extract month of the staged fact, leaving every other month untouched.
 
-    The raw rows of that month are rebuilt and written with dynamic partition overwrite, so only
-    the month's folder is replaced; running it twice gives the same folder.
+    The raw rows of that month are selected with a range on the raw columns, which the Parquet
+    scan pushes down, rebuilt, and written with dynamic partition overwrite, so only the month's
+    folder is replaced; running it twice gives the same folder.
     """
-    rows = build_fact(raw).filter((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    stage_fact(rows, staged_path, replace="present")
+    month_rows = raw.filter(
+        whole_number_equals("i94yr", year) & whole_number_equals("i94mon", month)
+    )
+    stage_fact(build_fact(month_rows), staged_path, replace="present")
 
 
 def merge_by_key(

@@ -13,7 +13,11 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, columns: Sequence[str], replace: str = "all"
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    replace: str = "all",
+    balance_files: bool = False,
 ) -> None:
     """Write a Parquet dataset partitioned by ``columns``.
 
@@ -21,13 +25,18 @@ def write_partitioned(
     partitions that occur in ``df`` and leaves the others untouched (dynamic partition
     overwrite, set for this write only).
 
-    Rows are rebalanced on the partition columns first. Adaptive execution then splits a large
-    partition over several tasks and merges small ones, so each task writes few, well-sized files
-    instead of every task writing a small file into every partition.
+    By default rows are written where they are: each task sorts its rows by the partition
+    columns and writes one file per partition value it holds, with no shuffle. Input that arrives
+    clustered by the partition columns (monthly extracts) thus gives about one file per task.
+    ``balance_files=True`` first rebalances rows on the partition columns, so adaptive execution
+    can split large partitions and merge small ones into well-sized files; that costs a shuffle
+    of all rows and pays off only when every task holds rows of many partitions.
     """
     if replace not in ("all", "present"):
         raise ValueError("replace must be 'all' or 'present'")
-    writer = df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns)
+    if balance_files:
+        df = df.hint("rebalance", *columns)
+    writer = df.write.mode("overwrite").partitionBy(*columns)
     if replace == "present":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

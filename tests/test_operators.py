@@ -5,7 +5,9 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import types as T
@@ -41,6 +43,32 @@ def test_whole_numbers_truncate_and_reject_bad_values(spark):
     assert cast.dtypes == [("x", "int")] and [r[0] for r in cast.collect()] == got
 
 
+def test_whole_number_equals_matches_the_cast(spark):
+    from landfall.functions.casts import whole_number_equals
+
+    values = [-3.5, -2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.99, 2.0, 7.0, 7.9, 8.0,
+              float("nan"), float("inf"), None, 3e10]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for target in (-2, -1, 0, 1, 7):
+        got = df.select(whole_number_equals("x", target).alias("a"),
+                        (whole_number("x") == target).alias("b")).collect()
+        assert all(bool(a) == bool(b) for a, b in got), target
+
+
+def test_month_reload_filter_reaches_the_scan(spark, sf0001):
+    from landfall.functions.casts import whole_number_equals
+    from landfall.sources.tables import read_table
+
+    raw = read_table(spark, sf0001, "arrival_records")
+    df = raw.filter(whole_number_equals("i94yr", 2016) & whole_number_equals("i94mon", 7))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain("formatted")
+    pushed = [line for line in plan.getvalue().splitlines() if "PushedFilters" in line]
+    assert pushed and "GreaterThanOrEqual(i94mon,7.0)" in pushed[0]
+    assert "LessThan(i94yr,2017.0)" in pushed[0]
+
+
 def test_admitted_until_text(spark):
     df = spark.createDataFrame([("02292016",), ("02302016",), ("D/S",), ("1234567",), (None,),
                                 ("123456789",), ("07172016",)], "t string")
