@@ -21,7 +21,7 @@ def test_overstay_model_beats_chance_on_held_out(spark, sf001, scratch):
 
 
 def _fact(spark, counts):
-    """Fact rows with the given arrivals per (port, year, month); other columns are filler."""
+    """Made-up fact rows with the given arrivals per (port, year, month)."""
     rows = []
     cicid = 0
     for (port, year, month), n in counts.items():
