@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import (
@@ -24,10 +24,10 @@ from landfall.plans import (
 )
 from landfall.plans.fact import (
     build_fact,
-    dedup_fact,
     fact_columns,
     read_staged_fact,
     reload_month,
+    stage_deduplicated,
     stage_fact,
     upsert_into,
 )
@@ -259,18 +259,15 @@ def staged_fact_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrivals_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One fact row per record id, staged; logs how many repeated rows were removed.
-
-    Input and output rows are counted by observations on the same write, so the report costs no
-    extra pass over the data.
-    """
-    seen, kept = Observation("arrival_rows_in"), Observation("arrival_rows_out")
-    rows_in = fact(spark, root).observe(seen, F.count(F.lit(1)).alias("rows"))
-    deduped = dedup_fact(rows_in).observe(kept, F.count(F.lit(1)).alias("rows"))
+    """One fact row per record id, staged; the number of removed repeats is logged and written
+    as a one-row report table beside the staged folder (``<folder>-report``)."""
     path = scratch_path(spark, "arrivals_dedup")
-    write_parquet(deduped, path)
-    removed = seen.get["rows"] - kept.get["rows"]
-    _log.info("arrivals_dedup removed %d repeated rows", removed)
+    report = stage_deduplicated(fact(spark, root), path)
+    _log.info("arrivals_dedup removed %d repeated rows", report.removed)
+    spark.createDataFrame(
+        [(report.rows_in, report.rows_out, report.removed)],
+        "rows_in bigint, rows_out bigint, removed bigint",
+    ).write.mode("overwrite").parquet(f"{path}-report")
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.casts import whole_number, whole_number_equals
@@ -81,6 +83,31 @@ def dedup_fact(fact: DataFrame) -> DataFrame:
     return fact.dropDuplicates(["cicid"]).select(*FACT_COLUMNS)
 
 
+@dataclass(frozen=True)
+class DedupReport:
+    """Rows before and after removing repeated records."""
+
+    rows_in: int
+    rows_out: int
+
+    @property
+    def removed(self) -> int:
+        return self.rows_in - self.rows_out
+
+
+def stage_deduplicated(fact: DataFrame, path: str) -> DedupReport:
+    """Write one fact row per record id to ``path`` and report how many repeats were removed.
+
+    Input and output rows are counted by observations on the same write, so the report costs no
+    extra pass over the data.
+    """
+    seen, kept = Observation("fact_rows_in"), Observation("fact_rows_out")
+    rows_in = fact.observe(seen, F.count(F.lit(1)).alias("rows"))
+    deduped = dedup_fact(rows_in).observe(kept, F.count(F.lit(1)).alias("rows"))
+    deduped.write.mode("overwrite").parquet(path)
+    return DedupReport(seen.get["rows"], kept.get["rows"])
+
+
 def reload_month(
     spark: SparkSession, raw: DataFrame, staged_path: str, year: int, month: int
 ) -> None:

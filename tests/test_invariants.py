@@ -107,3 +107,13 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.busiest_port_by_month(spark, sf001))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert schema.strip() == "ReadSchema: struct<i94yr:double,i94mon:double,i94port:string>"
+
+
+def test_dedup_reports_removed_repeats(spark, root, scratch):
+    from landfall.plans.fact import stage_deduplicated
+
+    raw = jobs.read_table(spark, root, "arrival_records")
+    report = stage_deduplicated(jobs.fact(spark, root), f"{scratch}/dedup")
+    distinct = raw.select("cicid").distinct().count()
+    assert (report.rows_in, report.rows_out) == (raw.count(), distinct)
+    assert report.removed == raw.count() - distinct > 0
