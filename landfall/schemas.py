@@ -1,4 +1,4 @@
-"""Table contracts shared by the builders, the warehouse DDL and the tests.
+"""Table schemas shared by the builders, the warehouse DDL and the tests.
 
 Each warehouse table has one ``StructType``, a key and (for the fact) partition columns. The
 default name aliases and the race labels live here too, so that a caller can override them in
