@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from landfall.functions.casts import whole_number, whole_number_equals
 from landfall.functions.dates import sas_date
-from landfall.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS, FACT_SCHEMA
+from landfall.schemas import (
+    FACT_COLUMNS,
+    FACT_PARTITION_COLUMNS,
+    FACT_SCHEMA,
+    SAS_DATE_COLUMNS,
+    WHOLE_NUMBER_COLUMNS,
+)
 from landfall.sinks.parquet import write_partitioned
 
-_WHOLE = {"i94yr", "i94mon", "i94cit", "i94res", "i94visa", "i94mode", "i94bir"}
-_DATES = {"arrdate", "depdate"}
 
 
 def fact_columns() -> list:
@@ -22,9 +26,9 @@ def fact_columns() -> list:
     for name in FACT_COLUMNS:
         if name == "cicid":
             exprs.append(F.col("cicid").cast("bigint").alias("cicid"))
-        elif name in _WHOLE:
+        elif name in WHOLE_NUMBER_COLUMNS:
             exprs.append(whole_number(name).alias(name))
-        elif name in _DATES:
+        elif name in SAS_DATE_COLUMNS:
             exprs.append(sas_date(name).alias(name))
         else:
             exprs.append(F.col(name).cast("string").alias(name))

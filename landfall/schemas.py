@@ -24,7 +24,6 @@ RAW_TABLES = (
 # Raw numeric columns turned into whole numbers (day counts are turned into dates instead).
 WHOLE_NUMBER_COLUMNS = ("i94yr", "i94mon", "i94cit", "i94res", "i94visa", "i94mode", "i94bir")
 SAS_DATE_COLUMNS = ("arrdate", "depdate")
-TEXT_COLUMNS = ("i94port", "airline", "fltno", "visatype", "gender", "i94addr")
 
 FACT_SCHEMA = T.StructType(
     [
@@ -134,9 +133,6 @@ LOOKUP_NAME_ALIASES = {
 # Transport mode codes of the arrival record.
 MODE_LABELS = {1: "air", 2: "sea", 3: "land", 9: "not reported"}
 
-# Visa category codes of the arrival record.
-VISA_LABELS = {1: "business", 2: "pleasure", 3: "student"}
-
 # Climate band bounds in degrees Celsius: cold < 10 <= mild < 20 <= hot.
 CLIMATE_BOUNDS = (10.0, 20.0)
 
