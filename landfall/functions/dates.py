@@ -17,9 +17,17 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Day counts from 1960-01-01 that land in years 1 to 9999, the dates every reader of the tables
+# (Python, pandas, SQL engines) can hold; a count outside them gives NULL instead of an error.
+_MIN_DAYS = (datetime.date(1, 1, 1) - SAS_EPOCH).days
+_MAX_DAYS = (datetime.date(9999, 12, 31) - SAS_EPOCH).days
+
+
 def sas_date(col: Column | str) -> Column:
-    """1960-01-01 plus the whole part of a SAS day count, as DATE; NULL stays NULL."""
-    return F.date_add(F.lit(SAS_EPOCH), whole_number(col))
+    """1960-01-01 plus the whole part of a SAS day count, as DATE; NULL stays NULL, and so does
+    a count that would leave years 1 to 9999."""
+    days = whole_number(col)
+    return F.when(days.between(_MIN_DAYS, _MAX_DAYS), F.date_add(F.lit(SAS_EPOCH), days))
 
 
 def sas_date_text(col: Column | str) -> Column:

@@ -84,3 +84,13 @@ def pivot_sum(
 def conditional_sum(value: Column, condition: Column) -> Column:
     """Sum of ``value`` over rows meeting ``condition``; NULL when no row meets it."""
     return F.sum(F.when(condition, value))
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Pearson correlation of ``x`` and ``y``; NULL when either has no spread or there are
+    fewer than two rows.
+
+    Built from the population covariance and variances (both computed stably in one pass) with
+    a guarded division, because ``corr`` raises on a zero variance when ANSI mode is on.
+    """
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import date_parts
 from landfall.functions.labels import age_band, climate_band, code_label
+from landfall.operators.aggregates import pearson
 from landfall.operators.joins import lookup_join, small_join
 from landfall.operators.ranking import top_with_ties
 from landfall.schemas import CLIMATE_BOUNDS, MODE_LABELS, RACES
@@ -138,7 +139,7 @@ def port_month_over_month(fact: DataFrame) -> DataFrame:
     rather than the last month that had rows.
     """
     counts = fact.groupBy("i94port", "i94yr", "i94mon").agg(_rows().alias("arrivals"))
-    month_no = F.col("i94yr") * 12 + F.col("i94mon")
+    month_no = F.col("i94yr").cast("bigint") * 12 + F.col("i94mon")
     w = Window.partitionBy("i94port").orderBy(month_no).rangeBetween(-1, -1)
     return counts.withColumn("prev_arrivals", F.sum("arrivals").over(w)).withColumn(
         "change", F.col("arrivals") - F.col("prev_arrivals")
@@ -246,7 +247,7 @@ def climate_arrivals_correlation(fact: DataFrame, weather: DataFrame) -> DataFra
     joined = small_join(per_code, temps, "i94res", how="inner")
     return joined.agg(
         F.count(F.lit(1)).alias("countries"),
-        F.corr("temperature", F.col("arrivals").cast("double")).alias("correlation"),
+        pearson(F.col("temperature"), F.col("arrivals").cast("double")).alias("correlation"),
         (F.sum(F.col("temperature") * F.col("arrivals")) / F.sum("arrivals"))
         .alias("weighted_mean_temperature"),
     )

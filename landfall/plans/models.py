@@ -104,7 +104,7 @@ def monthly_port_series(fact: DataFrame) -> DataFrame:
     Each port's series runs from its first month to the last month of the whole fact; the
     months are generated per port with ``sequence``, not by pairing every port with every month.
     """
-    idx = F.col("i94yr") * 12 + F.col("i94mon") - 1
+    idx = F.col("i94yr").cast("bigint") * 12 + F.col("i94mon") - 1
     counts = fact.groupBy("i94port", idx.alias("t")).agg(F.count(F.lit(1)).alias("arrivals"))
     last_t = counts.agg(F.max("t")).first()[0]
     if last_t is None:

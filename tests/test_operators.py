@@ -34,6 +34,13 @@ def test_sas_days_decode_to_dates_and_parts(spark):
                                            (None, None)]
 
 
+def test_day_counts_outside_years_1_to_9999_are_null(spark):
+    df = spark.createDataFrame([(2.0e9,), (-2.1e9,), (2936549.0,), (2936550.0,), (-715509.0,),
+                                (-715510.0,)], "d double")
+    got = [r[0] for r in df.select(sas_date("d")).collect()]
+    assert got == [None, None, dt.date(9999, 12, 31), None, dt.date(1, 1, 1), None]
+
+
 def test_whole_numbers_truncate_and_reject_bad_values(spark):
     df = spark.createDataFrame([(2.7,), (-2.7,), (float("nan"),), (3e10,), (-1.0,), (None,),
                                 (2147483647.9,), (-2147483648.9,), (float("inf"),)], "x double")
@@ -273,3 +280,19 @@ def test_column_functions_stay_in_codegen(spark, sf0001):
     plan = jobs.fact(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_correlation_is_null_without_spread(spark):
+    weather = spark.createDataFrame(
+        [(100, "X", 10.0, "1N", "1E"), (200, "Y", 10.0, "2N", "2E"), (300, "Z", None, "3N", "3E")],
+        "country_code long, country string, temperature double, latitude string, longitude string",
+    )
+    one = _fact(spark, [_row(1, res=100)])
+    got = analytics.climate_arrivals_correlation(one, weather).first()
+    assert (got["countries"], got["correlation"], got["weighted_mean_temperature"]) == (1, None, 10.0)
+    flat = _fact(spark, [_row(1, res=100), _row(2, res=200), _row(3, res=200), _row(4, res=300)])
+    got = analytics.climate_arrivals_correlation(flat, weather).first()
+    assert (got["countries"], got["correlation"], got["weighted_mean_temperature"]) == (2, None, 10.0)
+    none = _fact(spark, [_row(1, res=300)])
+    got = analytics.climate_arrivals_correlation(none, weather).first()
+    assert (got["countries"], got["correlation"], got["weighted_mean_temperature"]) == (0, None, None)
