@@ -215,7 +215,7 @@ def median_age_by_country(fact: DataFrame, weather: DataFrame) -> DataFrame:
         _rows().alias("travellers"),
         F.median("i94bir").cast("double").alias("median_age"),
     )
-    names = weather.select(F.col("country_code").cast("int").alias("country_code"), "country")
+    names = weather.select(F.col("country_code").try_cast("int").alias("country_code"), "country")
     return small_join(ages, names, "country_code").select(
         "country_code", "country", "travellers", "median_age"
     )
@@ -226,7 +226,7 @@ def arrivals_by_climate(
 ) -> DataFrame:
     """Arrivals by the climate band of the residence country: cold, mild, hot or unknown."""
     per_code = fact.groupBy("i94res").agg(_rows().alias("arrivals"))
-    temps = weather.select(F.col("country_code").cast("int").alias("i94res"), "temperature")
+    temps = weather.select(F.col("country_code").try_cast("int").alias("i94res"), "temperature")
     banded = small_join(per_code, temps, "i94res").withColumn(
         "band", climate_band("temperature", bounds)
     )
@@ -242,7 +242,7 @@ def climate_arrivals_correlation(fact: DataFrame, weather: DataFrame) -> DataFra
     """
     per_code = fact.groupBy("i94res").agg(_rows().alias("arrivals"))
     temps = weather.filter(F.col("temperature").isNotNull()).select(
-        F.col("country_code").cast("int").alias("i94res"), "temperature"
+        F.col("country_code").try_cast("int").alias("i94res"), "temperature"
     )
     joined = small_join(per_code, temps, "i94res", how="inner")
     return joined.agg(
@@ -260,7 +260,7 @@ def monthly_arrivals_by_country(fact: DataFrame, weather: DataFrame) -> DataFram
         F.month("arrdate").alias("arrival_month"),
         F.col("i94res").alias("country_code"),
     ).agg(_rows().alias("arrivals"))
-    names = weather.select(F.col("country_code").cast("int").alias("country_code"), "country")
+    names = weather.select(F.col("country_code").try_cast("int").alias("country_code"), "country")
     return small_join(counts, names, "country_code").select(
         "arrival_year", "arrival_month", "country_code", "country", "arrivals"
     )
@@ -273,7 +273,7 @@ def citizenship_residence_pairs(fact: DataFrame, country_codes: DataFrame) -> Da
     ).groupBy(
         F.col("i94cit").alias("citizenship_code"), F.col("i94res").alias("residence_code")
     ).agg(_rows().alias("arrivals"))
-    names = country_codes.select(F.col("Code").cast("int").alias("code"), "I94CTRY")
+    names = country_codes.select(F.col("Code").try_cast("int").alias("code"), "I94CTRY")
     cit = names.withColumnsRenamed(
         {"code": "citizenship_code", "I94CTRY": "citizenship_country"}
     )
@@ -355,7 +355,7 @@ def enriched_arrivals(
     unique).
     """
     w = weather.select(
-        F.col("country_code").cast("int").alias("i94res"),
+        F.col("country_code").try_cast("int").alias("i94res"),
         F.col("country").alias("residence_country"),
         F.col("temperature").alias("residence_temperature"),
     )

@@ -68,7 +68,7 @@ def overstay_pipeline() -> Pipeline:
 
 def _held_out(rows: DataFrame, share: int = 5) -> tuple[DataFrame, DataFrame]:
     """Split by a hash of the record id: about 1/``share`` of the ids are held out."""
-    bucket = F.abs(F.xxhash64("cicid")) % share
+    bucket = F.pmod(F.xxhash64("cicid"), F.lit(share))
     return rows.filter(bucket != 0), rows.filter(bucket == 0)
 
 

@@ -70,7 +70,7 @@ def unknown_country_codes(fact: DataFrame, country_codes: DataFrame) -> DataFram
         )).alias("p")
     ).select("p.field", "p.code").filter(F.col("code").isNotNull())
     counts = pairs.groupBy("field", "code").agg(F.count(F.lit(1)).alias("arrivals"))
-    known = country_codes.select(F.col("Code").cast("int").alias("code"))
+    known = country_codes.select(F.col("Code").try_cast("int").alias("code"))
     return counts.join(known, "code", "left_anti").select("field", "code", "arrivals")
 
 
