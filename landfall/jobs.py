@@ -346,6 +346,17 @@ def overstays_by_country(spark: SparkSession, root: str) -> DataFrame:
     return validation.overstays_by_country(read_table(spark, root, "arrival_records"))
 
 
+def overstays_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Departures after the admitted-until date, per port of entry and visa class."""
+    return validation.overstays_by_port(read_table(spark, root, "arrival_records"))
+
+
+def dates_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month of the observed span: days with arrivals, departures or neither."""
+    built = fact(spark, root)
+    return validation.dates_coverage_by_month(dimensions.dates_dimension(built), built)
+
+
 def country_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """Temperature-side country spellings and how many lookup codes each matches."""
     return validation.country_name_matches(

@@ -123,23 +123,39 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
-def overstays_by_country(raw: DataFrame) -> DataFrame:
-    """Per residence code: travellers checked against their admitted-until date, and overstays.
-
-    A row is checked when ``dtaddto`` spells a real ``MMddyyyy`` date and a departure exists; it
-    overstays when the departure is later than that date.
-    """
-    rows = raw.select(
-        whole_number("i94res").alias("country_code"),
+def _checked_stays(raw: DataFrame, *keys) -> DataFrame:
+    """Rows with a real admitted-until date and a departure, with the grouping ``keys``."""
+    return raw.select(
+        *keys,
         mmddyyyy_date("dtaddto").alias("admitted_until"),
         sas_date("depdate").alias("departure"),
     ).filter(F.col("admitted_until").isNotNull() & F.col("departure").isNotNull())
-    return rows.groupBy("country_code").agg(
+
+
+def _overstay_counts(rows: DataFrame, keys: list) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("checked"),
         F.count(F.when(F.col("departure") > F.col("admitted_until"), 1)).alias("overstays"),
     ).withColumn("overstay_share", F.col("overstays") / F.col("checked"))
 
 
+def overstays_by_port(raw: DataFrame) -> DataFrame:
+    """Per port of entry and visa class: travellers checked against their admitted-until date,
+    how many departed after it, and that share (repeats count)."""
+    rows = _checked_stays(raw, "i94port", "visatype")
+    return _overstay_counts(rows, ["i94port", "visatype"])
+
+
+def overstays_by_country(raw: DataFrame) -> DataFrame:
+    """Per residence code: travellers checked against their admitted-until date, and overstays.
+
+    A row is checked when ``dtaddto`` spells a real ``MMddyyyy`` date and a departure exists; it
+    overstays when the departure is later than that date.
+    """
+    rows = _checked_stays(raw, whole_number("i94res").alias("country_code"))
+    return _overstay_counts(rows, ["country_code"])
+
+
 def country_name_matches(
     temperatures: DataFrame,
     country_codes: DataFrame,
@@ -166,6 +182,41 @@ def airports_by_region_type(airport_codes: DataFrame) -> DataFrame:
     )
 
 
+def dates_coverage_by_month(dates: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per calendar month from the first to the last observed day: its days, the days with
+    arrivals, the days with departures, and the days with neither.
+
+    The calendar is generated per month with ``sequence`` from the observed span, and the
+    observed days come from the fact reduced to distinct days first, so the join is between two
+    tables of at most one row per day.
+    """
+    span = dates.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    months = span.select(
+        F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    )
+    days = months.select(
+        "month_start",
+        F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("day"),
+    )
+    arrivals = fact.select(F.col("arrdate").alias("day")).filter(F.col("day").isNotNull())
+    departures = fact.select(F.col("depdate").alias("day")).filter(F.col("day").isNotNull())
+    seen = (
+        arrivals.distinct().withColumn("arr", F.lit(1))
+        .join(departures.distinct().withColumn("dep", F.lit(1)), "day", "full")
+    )
+    per_day = days.join(seen, "day", "left")
+    return per_day.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count("arr").alias("arrival_days"),
+        F.count("dep").alias("departure_days"),
+        F.count(F.when(F.col("arr").isNull() & F.col("dep").isNull(), 1)).alias("idle_days"),
+    ).select(
+        F.year("month_start").alias("year"), F.month("month_start").alias("month"),
+        "days", "arrival_days", "departure_days", "idle_days",
+    )
+
+
 def keyed_union(parts: Sequence[DataFrame]) -> DataFrame:
     """Union of same-shaped tables by column name."""
     out = parts[0]
