@@ -412,6 +412,14 @@ def warehouse_daily_run(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.daily_run(spark, root, new_warehouse(spark))
 
 
+def warehouse_tables_create(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the five tables, create the warehouse tables, and list their columns with the
+    staged rows each will receive."""
+    wh = new_warehouse(spark)
+    warehouse.daily_run(spark, root, wh, until="create")
+    return warehouse.describe_tables(spark, wh)
+
+
 def warehouse_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Load the five tables, then report every table's row count and pass flag."""
     wh = new_warehouse(spark)

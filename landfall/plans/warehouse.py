@@ -86,6 +86,36 @@ def create_tables(spark: SparkSession, wh: Warehouse, tables: Sequence[str] = TA
         )
 
 
+COLUMNS_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("data_type", T.StringType()),
+        T.StructField("is_partition", T.BooleanType()),
+        T.StructField("is_key", T.BooleanType()),
+        T.StructField("staged_rows", T.LongType()),
+    ]
+)
+
+
+def describe_tables(spark: SparkSession, wh: Warehouse, tables: Sequence[str] = TABLES) -> DataFrame:
+    """Each created table's columns from the catalog, with its key and partition columns and
+    the number of staged rows waiting to be loaded (NULL when nothing is staged)."""
+    staged = {}
+    for table in tables:
+        try:
+            staged[table] = spark.read.parquet(wh.staged(table)).count()
+        except Exception:
+            staged[table] = None
+    rows = []
+    for table in tables:
+        _, key, _ = WAREHOUSE_TABLES[table]
+        for col in spark.catalog.listColumns(f"{wh.database}.{table}"):
+            rows.append((table, col.name, col.dataType, bool(col.isPartition), col.name in key,
+                         staged[table]))
+    return spark.createDataFrame(rows, COLUMNS_SCHEMA)
+
+
 # --- load -------------------------------------------------------------------------------------
 
 

@@ -69,3 +69,19 @@ def test_reload_matches_columns_by_name(spark, sf0001):
     assert rows.columns[:3] == ["cicid", "i94yr", "i94mon"]
     expected = jobs.fact(spark, sf0001)
     assert_same_rows(rows.collect(), expected.collect(), "reload")
+
+
+def test_created_tables_follow_the_schemas(spark, sf0001):
+    from landfall.schemas import WAREHOUSE_TABLES
+
+    listing = jobs.warehouse_tables_create(spark, sf0001).collect()
+    for table, (schema, key, partitions) in WAREHOUSE_TABLES.items():
+        rows = [r for r in listing if r["table_name"] == table]
+        assert sorted(r["column_name"] for r in rows) == sorted(schema.names)
+        assert {r["column_name"] for r in rows if r["is_partition"]} == set(partitions)
+        assert {r["column_name"] for r in rows if r["is_key"]} == set(key)
+        types = {f.name: f.dataType.simpleString() for f in schema.fields}
+        assert all(r["data_type"] == types[r["column_name"]] for r in rows)
+    staged = {r["table_name"]: r["staged_rows"] for r in listing}
+    assert staged["arrivals"] == jobs.fact(spark, sf0001).count()
+    assert staged["weather"] == jobs.read_table(spark, sf0001, "country_codes").count()
