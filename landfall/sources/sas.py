@@ -46,16 +46,25 @@ def _decoder(schema: T.StructType, fmt: str | None, encoding: str, chunk_rows: i
             return s.round().astype("Int64")
         return s
 
+    def decoded(path: str, handle) -> Iterator[pd.DataFrame]:
+        kind = fmt or ("xport" if str(path).lower().endswith((".xpt", ".xport")) else "sas7bdat")
+        reader = pd.read_sas(handle, format=kind, encoding=encoding, chunksize=chunk_rows)
+        with reader:
+            for chunk in reader:
+                yield pd.DataFrame({n: column(chunk, n, kind) for n in names})
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                kind = fmt or ("xport" if str(path).lower().endswith((".xpt", ".xport")) else "sas7bdat")
-                reader = pd.read_sas(
-                    io.BytesIO(content), format=kind, encoding=encoding, chunksize=chunk_rows
-                )
-                with reader:
-                    for chunk in reader:
-                        yield pd.DataFrame({n: column(chunk, n, kind) for n in names})
+            if "content" in batch.columns:
+                for path, content in zip(batch["path"], batch["content"]):
+                    yield from decoded(path, io.BytesIO(content))
+            else:
+                from pyarrow import fs
+
+                for path in batch["path"]:
+                    filesystem, inner = fs.FileSystem.from_uri(path)
+                    with filesystem.open_input_file(inner) as handle:
+                        yield from decoded(path, handle)
 
     return decode
 
@@ -68,15 +77,26 @@ def read_sas_extracts(
     encoding: str = "utf-8",
     chunk_rows: int = 50_000,
     pattern: str | None = None,
+    open_in_task: bool = False,
 ) -> DataFrame:
     """Decode every SAS file under ``path`` (``.sas7bdat`` or transport ``.xpt``) into ``schema``.
 
     Columns are matched by name without regard to case; a declared column missing from a file is
     NULL. ``fmt`` forces ``"sas7bdat"`` or ``"xport"``; by default the file extension decides.
-    A single file must stay under 2 GiB, the largest binary value Spark can hold.
+
+    By default each file's bytes travel as one binary value, so a file must stay under 2 GiB.
+    With ``open_in_task`` only the file paths are listed and each task opens its file through
+    ``pyarrow.fs`` (local, HDFS, S3 or GCS paths) and streams it chunk by chunk, so files of any
+    size work; the listing is then spread one file per partition.
     """
     reader = spark.read.format("binaryFile")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(path).select("path", "content")
+    listing = reader.load(path)
+    if open_in_task:
+        # Only the paths are read here; one path per partition so that each task decodes one file.
+        paths = listing.select("path")
+        files = paths.repartition(max(1, paths.count()), "path")
+    else:
+        files = listing.select("path", "content")
     return files.mapInPandas(_decoder(schema, fmt, encoding, chunk_rows), schema)
