@@ -81,3 +81,22 @@ def test_fact_sink_restart_keeps_each_row_once(spark, landing, scratch):
     got = read_staged_fact(spark, out)
     assert got.columns == list(FACT_SCHEMA.names)
     assert_same_rows(got.collect(), build_fact(raw).collect(), "fact sink")
+
+
+def test_fact_sink_stopped_while_running_then_restarted(spark, landing, scratch):
+    import time
+
+    raw, files, folder = landing
+    _land(spark, files, folder, len(files))
+    ck, out = f"{scratch}/ck", f"{scratch}/fact"
+    query = arrivals.stream_fact_sink(spark, folder, ck, out, available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress is not None and progress["batchId"] >= 1:
+            break
+        time.sleep(0.2)
+    query.stop()
+    arrivals.stream_fact_sink(spark, folder, ck, out)
+    got = read_staged_fact(spark, out)
+    assert_same_rows(got.collect(), build_fact(raw).collect(), "fact sink after stop")
