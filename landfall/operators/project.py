@@ -26,6 +26,12 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
+def _is_int(target: T.DataType | str) -> bool:
+    if isinstance(target, str):
+        return target.strip().lower() in ("int", "integer")
+    return isinstance(target, T.IntegerType)
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
     """Cast many columns at once, keeping column order.
 
@@ -39,10 +45,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFr
         if target is None:
             exprs.append(F.col(f"`{field.name}`"))
             continue
-        dtype = T._parse_datatype_string(target) if isinstance(target, str) else target
         src = F.col(f"`{field.name}`")
-        if isinstance(dtype, T.IntegerType):
+        if _is_int(target):
             exprs.append(whole_number(src).alias(field.name))
         else:
-            exprs.append(src.try_cast(dtype).alias(field.name))
+            exprs.append(src.try_cast(target).alias(field.name))
     return df.select(*exprs)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from landfall.functions.casts import whole_number
 from landfall.functions.dates import mmddyyyy_date, sas_date, sas_date_text
 from landfall.functions.names import align_name, recode
+from landfall.operators.project import cast_columns
 from landfall.schemas import LOOKUP_NAME_ALIASES, WEATHER_NAME_ALIASES
 
 
@@ -21,9 +22,8 @@ def arrival_numeric_casts(raw: DataFrame) -> DataFrame:
     """
     cols = ["i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate", "i94bir",
             "i94visa"]
-    return raw.select(
-        F.col("cicid").cast("bigint").alias("cicid"), *[whole_number(c).alias(c) for c in cols]
-    )
+    numbers = raw.select(F.col("cicid").cast("bigint").alias("cicid"), *cols)
+    return cast_columns(numbers, {c: "int" for c in cols})
 
 
 def sas_day_decoding(raw: DataFrame) -> DataFrame:
