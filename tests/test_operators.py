@@ -277,9 +277,12 @@ def test_snake_case_names():
 def test_column_functions_stay_in_codegen(spark, sf0001):
     from landfall import jobs
 
-    plan = jobs.fact(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.fact(spark, sf0001).explain("codegen")
+    plan = out.getvalue()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "WholeStageCodegen" in plan or "*(" in plan
+    assert "WholeStageCodegen" in plan
 
 
 def test_correlation_is_null_without_spread(spark):
