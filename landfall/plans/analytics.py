@@ -8,7 +8,7 @@ not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import date_parts
@@ -24,12 +24,19 @@ def _rows():
     return F.count(F.lit(1))
 
 
-def busiest_port_by_month(fact: DataFrame, k: int = 1) -> DataFrame:
+def busiest_port_by_month(
+    fact: DataFrame, k: int = 1, year: int | None = None, month: int | None = None
+) -> DataFrame:
     """Per extract month, the port(s) with the most arrivals; tied ports share a rank.
 
     Returns every (month, port) whose rank is at most ``k``, so a month may have more than ``k``
-    rows.
+    rows. ``year`` and ``month`` restrict it to one extract month; on a staged fact that filter
+    prunes the other month folders.
     """
+    if year is not None:
+        fact = fact.filter(F.col("i94yr") == year)
+    if month is not None:
+        fact = fact.filter(F.col("i94mon") == month)
     counts = fact.groupBy("i94yr", "i94mon", "i94port").agg(_rows().alias("arrivals"))
     return top_with_ties(counts, ["i94yr", "i94mon"], "arrivals", k, "port_rank").select(
         "i94yr", "i94mon", "i94port", "arrivals", "port_rank"
@@ -203,17 +210,25 @@ def port_peak_times(fact: DataFrame, part: str = "dayofweek") -> DataFrame:
     )
 
 
-def median_age_by_country(fact: DataFrame, weather: DataFrame) -> DataFrame:
-    """Exact median traveller age per residence code, with the country name.
+def median_age_by_country(
+    fact: DataFrame,
+    weather: DataFrame,
+    age: Column | str = "i94bir",
+    country: str = "i94res",
+) -> DataFrame:
+    """Exact median traveller age per country code, with the country name.
 
-    Rows without an age are left out; -1 and 0 are ages. The median keeps a count per distinct
-    age in each task, so it needs no sort of the rows and stays small for any number of rows.
+    ``country`` is the residence code by default (``"i94cit"`` groups by citizenship); ``age`` is
+    the age column or any expression, e.g. extract year minus birth year. Rows without an age are
+    left out; -1 and 0 are ages. The median keeps a count per distinct age in each task, so it
+    needs no sort of the rows and stays small for any number of rows.
     """
-    ages = fact.filter(F.col("i94bir").isNotNull()).groupBy(
-        F.col("i94res").alias("country_code")
-    ).agg(
+    years = F.col(age) if isinstance(age, str) else age
+    ages = fact.select(F.col(country).alias("country_code"), years.alias("_age")).filter(
+        F.col("_age").isNotNull()
+    ).groupBy("country_code").agg(
         _rows().alias("travellers"),
-        F.median("i94bir").cast("double").alias("median_age"),
+        F.median("_age").cast("double").alias("median_age"),
     )
     names = weather.select(F.col("country_code").try_cast("int").alias("country_code"), "country")
     return small_join(ages, names, "country_code").select(
@@ -222,16 +237,20 @@ def median_age_by_country(fact: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def arrivals_by_climate(
-    fact: DataFrame, weather: DataFrame, bounds: tuple[float, float] = CLIMATE_BOUNDS
+    fact: DataFrame,
+    weather: DataFrame,
+    bounds: tuple[float, float] = CLIMATE_BOUNDS,
+    country: str = "i94res",
 ) -> DataFrame:
-    """Arrivals by the climate band of the residence country: cold, mild, hot or unknown."""
-    per_code = fact.groupBy("i94res").agg(_rows().alias("arrivals"))
-    temps = weather.select(F.col("country_code").try_cast("int").alias("i94res"), "temperature")
-    banded = small_join(per_code, temps, "i94res").withColumn(
+    """Arrivals by the climate band of the country of residence (or ``country="i94cit"``,
+    citizenship): cold, mild, hot or unknown."""
+    per_code = fact.groupBy(F.col(country).alias("code")).agg(_rows().alias("arrivals"))
+    temps = weather.select(F.col("country_code").try_cast("int").alias("code"), "temperature")
+    banded = small_join(per_code, temps, "code").withColumn(
         "band", climate_band("temperature", bounds)
     )
     return banded.groupBy("band").agg(
-        F.count("i94res").alias("countries"), F.sum("arrivals").alias("arrivals")
+        F.count("code").alias("countries"), F.sum("arrivals").alias("arrivals")
     )
 
 

@@ -10,6 +10,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.casts import whole_number
@@ -299,3 +300,16 @@ def test_correlation_is_null_without_spread(spark):
     none = _fact(spark, [_row(1, res=300)])
     got = analytics.climate_arrivals_correlation(none, weather).first()
     assert (got["countries"], got["correlation"], got["weighted_mean_temperature"]) == (0, None, None)
+
+
+def test_busiest_port_one_month_and_other_age_and_country(spark):
+    fact = _fact(spark, [_row(1, "AAA", bir=20), _row(2, "AAA", month=5, bir=40),
+                         _row(3, "BBB", month=5, bir=30)])
+    got = analytics.busiest_port_by_month(fact, month=5).collect()
+    assert sorted((r["i94port"], r["port_rank"]) for r in got) == [("AAA", 1), ("BBB", 1)]
+    weather = spark.createDataFrame([(100, "X", 1.0, "1N", "1E")], (
+        "country_code long, country string, temperature double, latitude string, longitude string"))
+    older = analytics.median_age_by_country(fact, weather, age=F.col("i94bir") + 10)
+    assert [r["median_age"] for r in older.collect()] == [40.0]
+    by_cit = analytics.arrivals_by_climate(fact, weather, country="i94cit").collect()
+    assert [(r["band"], r["countries"], r["arrivals"]) for r in by_cit] == [("cold", 1, 3)]
