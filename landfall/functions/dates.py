@@ -54,3 +54,9 @@ def mmddyyyy_date(col: Column | str) -> Column:
     """
     c = _col(col)
     return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))
+
+
+def yyyymmdd_date(col: Column | str) -> Column:
+    """The date spelled by exactly eight digits ``yyyyMMdd``; NULL for any other text."""
+    c = _col(col)
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))

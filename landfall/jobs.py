@@ -351,6 +351,11 @@ def overstays_by_port(spark: SparkSession, root: str) -> DataFrame:
     return validation.overstays_by_port(read_table(spark, root, "arrival_records"))
 
 
+def filing_lag_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Days from arrival to the record's file date, per port of entry."""
+    return validation.filing_lag_by_port(read_table(spark, root, "arrival_records"))
+
+
 def dates_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar month of the observed span: days with arrivals, departures or neither."""
     built = fact(spark, root)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.casts import whole_number
-from landfall.functions.dates import mmddyyyy_date, sas_date, sas_date_text
+from landfall.functions.dates import mmddyyyy_date, sas_date, sas_date_text, yyyymmdd_date
 from landfall.functions.names import align_name, recode
 from landfall.operators.project import cast_columns
 from landfall.schemas import LOOKUP_NAME_ALIASES, WEATHER_NAME_ALIASES
@@ -182,6 +182,25 @@ def airports_by_region_type(airport_codes: DataFrame) -> DataFrame:
     )
 
 
+def filing_lag_by_port(raw: DataFrame) -> DataFrame:
+    """Per port of entry: records whose file date (``dtadfile``, ``yyyyMMdd``) and arrival day
+    are both known, and the days from arrival to filing: exact median, mean and longest.
+
+    A port that files late shows a high median; a negative lag means a file date before arrival.
+    The exact median keeps one count per distinct lag in each task.
+    """
+    lags = raw.select(
+        "i94port",
+        F.datediff(yyyymmdd_date("dtadfile"), sas_date("arrdate")).alias("lag"),
+    ).filter(F.col("lag").isNotNull())
+    return lags.groupBy("i94port").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.median("lag").cast("double").alias("median_lag_days"),
+        F.avg("lag").alias("mean_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+    )
+
+
 def dates_coverage_by_month(dates: DataFrame, fact: DataFrame) -> DataFrame:
     """Per calendar month from the first to the last observed day: its days, the days with
     arrivals, the days with departures, and the days with neither.
