@@ -139,17 +139,24 @@ def monthly_normals(temperatures: DataFrame) -> DataFrame:
     return normals.filter(complete)
 
 
-def _distance(centre: Sequence[float]) -> Column:
-    total = None
-    for m, c in enumerate(centre, start=1):
-        d = F.col(f"m{m}") - F.lit(float(c))
-        total = d * d if total is None else total + d * d
-    return F.sqrt(total)
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
+    """Euclidean distance from the ``_profile`` array to each centre, as an array.
+
+    The centres travel as one array literal, and the squares are summed month by month from 0,
+    so every task computes the same numbers for the same profile.
+    """
+    literal = F.lit([[float(v) for v in centre] for centre in centres])
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with(centre, F.col("_profile"), lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
+
+    return F.transform(literal, distance)
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest centre; ties go to the lower index (the first smallest distance)."""
-    d = F.array(*[_distance(c) for c in centres])
+    d = _distances(centres)
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
@@ -167,7 +174,9 @@ def city_climate_clusters(
     """
     months = [f"m{m}" for m in range(1, 13)]
     profile_mean = sum((F.col(c) for c in months[1:]), F.col(months[0])) / 12
-    profiles = monthly_normals(temperatures).withColumn("_mean", profile_mean)
+    profiles = monthly_normals(temperatures).withColumns(
+        {"_mean": profile_mean, "_profile": F.array(*[F.col(c) for c in months])}
+    )
     indexed = with_global_index(profiles, ["_mean", *SERIES], "_pos").checkpoint()
     n = indexed.count()
     if n == 0:
@@ -201,9 +210,8 @@ def city_climate_clusters(
         previous, centres = current, new_centres
     else:
         raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
-    dist = F.lit(None).cast("double")
-    for j in range(k):
-        dist = F.when(F.col("cluster") == j, _distance(centres[j])).otherwise(dist)
     return indexed.withColumn("cluster", final).select(
-        *SERIES, F.col("cluster").cast("int").alias("cluster"), dist.alias("distance")
+        *SERIES,
+        F.col("cluster").alias("cluster"),
+        F.element_at(_distances(centres), F.col("cluster") + 1).alias("distance"),
     )
