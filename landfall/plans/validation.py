@@ -91,25 +91,37 @@ def distinct_destination_codes(raw: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count and number of distinct non-NULL values.
 
-    Values are compared exactly as text (NaN is one value, not NULL; ``0.0`` and ``-0.0`` are
-    one value). Every row yields one (column, value) pair per column; the pairs are made
-    distinct with a partial aggregate in each task before the shuffle, and then counted per
-    column. This avoids one distinct aggregate per column, which Spark would run by copying every
-    row once per column.
+    Values are compared exactly: text as text (case and spaces matter), numbers as numbers (NaN
+    is one value, not NULL; ``0.0`` and ``-0.0`` are one value). Every row yields one (column,
+    value) cell per column, with the value kept in a slot of its own type so no number is turned
+    into text. The cells are made distinct with a partial aggregate in each task before the
+    shuffle, and then counted per column. This avoids one distinct aggregate per column, which
+    Spark would run by copying every row once per column.
     """
     cells = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        cells.append(F.struct(F.lit(field.name).alias("column_name"),
-                              c.cast("string").alias("value")))
+        text = F.lit(None).cast("string")
+        number = F.lit(None).cast("double")
+        whole = F.lit(None).cast("bigint")
+        if isinstance(field.dataType, T.StringType):
+            text = c
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            number = c.cast("double")
+        elif isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            whole = c.cast("bigint")
+        else:
+            text = c.cast("string")
+        cells.append(F.struct(
+            F.lit(field.name).alias("column_name"), text.alias("t"), number.alias("d"),
+            whole.alias("w"),
+        ))
     pairs = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-    distinct = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    distinct = pairs.groupBy("column_name", "t", "d", "w").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("t").isNull() & F.col("d").isNull() & F.col("w").isNull()
     return distinct.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("nulls"),
-        F.count("value").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count(F.when(~is_null, 1)).alias("distinct_values"),
     )
 
 
