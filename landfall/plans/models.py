@@ -118,12 +118,17 @@ def monthly_port_series(fact: DataFrame) -> DataFrame:
     )
 
 
-def port_arrival_forecast(fact: DataFrame, window: int = 12) -> DataFrame:
-    """Next month's arrivals per port: the least-squares line through the port's last
-    ``window`` months, extended one month and floored at 0.
-
-    With a single month of history the forecast is that month's count.
+def port_arrival_forecast(fact: DataFrame, window: int = 12, method: str = "mean") -> DataFrame:
+    """Next month's arrivals per port from its last ``window`` months (empty months count as 0).
+
+    ``method="mean"`` (the default) forecasts the mean of those months; on the monthly history it
+    beats both the last month's count and a straight-line trend when the next month is held out.
+    ``method="trend"`` extends the least-squares line through them by one month, floored at 0,
+    for ports that grow or shrink steadily; with a single month of history it is that month's
+    count.
     """
+    if method not in ("mean", "trend"):
+        raise ValueError("method must be 'mean' or 'trend'")
     series = monthly_port_series(fact)
     recent = series.withColumn(
         "_last", F.max("t").over(Window.partitionBy("i94port"))
@@ -135,13 +140,17 @@ def port_arrival_forecast(fact: DataFrame, window: int = 12) -> DataFrame:
         F.max("t").alias("last_t"),
         F.regr_slope(y, t).alias("slope"),
         F.regr_intercept(y, t).alias("intercept"),
+        F.avg(y).alias("level"),
         F.max_by("arrivals", "t").alias("last_arrivals"),
     )
     next_t = F.col("last_t") + 1
-    line = F.col("intercept") + F.col("slope") * next_t.cast("double")
-    forecast = F.when(F.col("months_used") >= 2, F.greatest(line, F.lit(0.0))).otherwise(
-        F.col("last_arrivals").cast("double")
-    )
+    if method == "mean":
+        forecast = F.col("level")
+    else:
+        line = F.col("intercept") + F.col("slope") * next_t.cast("double")
+        forecast = F.when(F.col("months_used") >= 2, F.greatest(line, F.lit(0.0))).otherwise(
+            F.col("last_arrivals").cast("double")
+        )
     return fit.select(
         "i94port",
         (F.floor(next_t / 12)).cast("int").alias("forecast_year"),

@@ -36,7 +36,10 @@ def test_forecast_extends_a_straight_line(spark):
     counts.update({("BBB", 2016, m): 50 for m in range(3, 13)})
     counts.update({("CCC", 2016, 12): 7})
     counts.update({("DDD", 2016, m): 3 for m in (1, 12)})  # ten empty months between
-    got = {r["i94port"]: r for r in models.port_arrival_forecast(_fact(spark, counts)).collect()}
+    got = {
+        r["i94port"]: r
+        for r in models.port_arrival_forecast(_fact(spark, counts), method="trend").collect()
+    }
     assert set(got) == {"AAA", "BBB", "CCC", "DDD"}
     assert (got["AAA"]["forecast_year"], got["AAA"]["forecast_month"]) == (2017, 1)
     assert abs(got["AAA"]["forecast_arrivals"] - 130) < 1e-6
@@ -50,3 +53,21 @@ def test_forecast_job_one_row_per_port(spark, sf001):
     ports = jobs.fact(spark, sf001).select("i94port").distinct().count()
     assert out.count() == ports == out.select("i94port").distinct().count()
     assert out.filter("forecast_arrivals < 0").count() == 0
+
+
+def test_mean_forecast_of_recent_months(spark):
+    counts = {("AAA", 2016, m): 10 * m for m in range(1, 13)}
+    got = models.port_arrival_forecast(_fact(spark, counts), window=3).collect()[0]
+    assert got["forecast_arrivals"] == 110.0 and got["months_used"] == 3
+
+
+def test_held_out_month_beats_the_last_count(spark, sf001):
+    fact = jobs.fact(spark, sf001)
+    forecast = models.port_arrival_forecast(fact.filter("i94mon <= 11"))
+    actual = fact.filter("i94mon = 12").groupBy("i94port").agg(F.count(F.lit(1)).alias("actual"))
+    scored = forecast.join(actual, "i94port", "left").fillna(0, ["actual"])
+    errors = scored.agg(
+        F.avg(F.abs(F.col("forecast_arrivals") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("last_arrivals") - F.col("actual"))).alias("naive"),
+    ).first()
+    assert errors["model"] < errors["naive"]
