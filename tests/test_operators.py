@@ -313,3 +313,37 @@ def test_busiest_port_one_month_and_other_age_and_country(spark):
     assert [r["median_age"] for r in older.collect()] == [40.0]
     by_cit = analytics.arrivals_by_climate(fact, weather, country="i94cit").collect()
     assert [(r["band"], r["countries"], r["arrivals"]) for r in by_cit] == [("cold", 1, 3)]
+
+
+def test_global_positions_follow_the_order(spark):
+    from landfall.operators.ordering import with_global_index
+
+    df = spark.range(0, 500).select(((F.col("id") * 7919) % 500).alias("k"), F.col("id"))
+    got = with_global_index(df, ["k"], "pos", partitions=6).select("k", "pos").collect()
+    assert sorted((r["pos"], r["k"]) for r in got) == [(i, i) for i in range(500)]
+
+
+def test_top_k_keeps_ties_beyond_k(spark):
+    from landfall.operators.ranking import top_with_ties
+
+    df = spark.createDataFrame(
+        [("g", "a", 5), ("g", "b", 4), ("g", "c", 4), ("g", "d", 1), ("h", "e", 2)],
+        "grp string, item string, n int",
+    )
+    got = top_with_ties(df, ["grp"], "n", k=2, rank_name="r").collect()
+    assert sorted((r["grp"], r["item"], r["r"]) for r in got) == [
+        ("g", "a", 1), ("g", "b", 2), ("g", "c", 2), ("h", "e", 1)]
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from landfall.operators.joins import broadcast_within, lookup_join
+
+    fact = spark.range(100).select((F.col("id") % 3).alias("k"))
+    dim = spark.createDataFrame([(0, "zero"), (1, "one")], "k long, name string")
+    assert broadcast_within(dim, rows_at_most=10**9, max_rows=10) is dim
+    joined = lookup_join(fact, dim, "k", rows_at_most=2)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        joined.explain()
+    assert "BroadcastHashJoin" in out.getvalue()
+    assert joined.count() == 100 and joined.filter("name IS NULL").count() == 33
