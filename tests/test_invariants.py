@@ -39,6 +39,7 @@ def test_dimension_keys_unique_and_present(spark, root):
         (jobs.weather(spark, root), "country_code"),
         (jobs.states(spark, root), "state_code"),
         (dimensions.dates_dimension(jobs.fact(spark, root)), "date"),
+        (jobs.airports(spark, root), "ident"),
     ):
         stats = df.agg(F.count(F.lit(1)), F.countDistinct(key), F.count(key)).first()
         assert stats[0] == stats[1] == stats[2], key
