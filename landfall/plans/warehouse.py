@@ -219,13 +219,18 @@ STEPS = (
 
 
 def daily_run(
-    spark: SparkSession, raw_root: str, wh: Warehouse, until: str | None = None
+    spark: SparkSession,
+    raw_root: str,
+    wh: Warehouse,
+    until: str | None = None,
+    balance_fact_files: bool = False,
 ) -> DataFrame | None:
     """Build, stage, create, load and check the five tables from the raw tables in ``raw_root``.
 
     The dates dimension is derived from the staged fact, reading only its two date columns.
     ``until`` names a step after which the run stops (returning None); running again without it
-    finishes the warehouse. Returns the quality report.
+    finishes the warehouse. ``balance_fact_files`` rebalances the fact on its month columns
+    before staging, for raw input that is not clustered by month. Returns the quality report.
     """
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}")
@@ -234,8 +239,10 @@ def daily_run(
         return read_table(spark, raw_root, name)
 
     builds = {
-        "stage_arrivals": lambda: stage_fact(build_fact(raw("arrival_records")),
-                                             wh.staged("arrivals")),
+        "stage_arrivals": lambda: stage_fact(
+            build_fact(raw("arrival_records")), wh.staged("arrivals"),
+            balance_files=balance_fact_files,
+        ),
         "stage_dates": lambda: write_parquet(
             dates_dimension(read_staged_fact(spark, wh.staged("arrivals"))), wh.staged("dates")
         ),

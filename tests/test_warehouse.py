@@ -85,3 +85,10 @@ def test_created_tables_follow_the_schemas(spark, sf0001):
     staged = {r["table_name"]: r["staged_rows"] for r in listing}
     assert staged["arrivals"] == jobs.fact(spark, sf0001).count()
     assert staged["weather"] == jobs.read_table(spark, sf0001, "country_codes").count()
+
+
+def test_balanced_fact_files_give_the_same_warehouse(spark, sf0001, uninterrupted):
+    wh = jobs.new_warehouse(spark, "balanced")
+    report = warehouse.daily_run(spark, sf0001, wh, balance_fact_files=True).collect()
+    assert report == uninterrupted[0]
+    assert _tables(spark, wh) == uninterrupted[1]
