@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from landfall.llm.rows import emit_rows, fresh_name, map_rows
 from landfall.llm.sharing import MARKS, same_hash_as_marked, settle_in_batch, shared_positions
-from landfall.llm.words import SPACED, Words, find_words, slices, window_hashes
+from landfall.llm.words import SPACED, Words, cut_words, find_words, slices, window_hashes
 from landfall.sources.tables import read_table
 
 #: Perfect difference sets: every number modulo the period is a difference of two members.
@@ -85,7 +85,11 @@ def _anchor_rows(anchors: Anchors):
 
 def _window_rows(anchors: Anchors):
     def rows(doc_ids: pa.Array, texts: pa.Array, shared: pa.Array) -> Iterator[dict]:
-        ids, found = doc_ids.to_numpy(), []
+        some = shared.is_valid()
+        texts, shared = texts.filter(some), shared.filter(some)
+        if not len(texts):
+            return
+        ids, found = doc_ids.filter(some).to_numpy(), []
         for part in slices(texts):
             words = find_words(part, SPACED)
             hashes, text, position, chosen = anchors.find(words)
@@ -122,23 +126,7 @@ def _cut(window: int):
             sums = np.append(0, np.cumsum(removed))[words.first]
             n_words.append(np.diff(words.first))
             n_removed.append(np.diff(sums))
-            # A removed word goes with the white space up to the next word.
-            keep = np.ones(len(part.data), bool)
-            gone = np.flatnonzero(removed)
-            if len(gone):
-                last = words.first[1:][words.text_of_word()[gone]] == gone + 1
-                next_start = np.append(words.starts, len(part.data))[gone + 1]
-                until = np.where(last, part.offsets[1:][words.text_of_word()[gone]], next_start)
-                edge = np.zeros(len(part.data) + 1, np.int64)
-                np.add.at(edge, words.starts[gone], 1)
-                np.add.at(edge, until, -1)
-                keep = np.cumsum(edge)[:-1] == 0
-            offsets = np.append(0, np.cumsum(keep))[part.offsets].astype(np.int32)
-            pieces.append(
-                pa.StringArray.from_buffers(
-                    len(part), pa.py_buffer(offsets), pa.py_buffer(part.data[keep])
-                )
-            )
+            pieces.append(cut_words(part, words, removed))
         return {
             "text": pa.concat_arrays(pieces),
             "n_words": np.concatenate(n_words),
@@ -166,20 +154,22 @@ def cut_repeated_passages(
     """
     anchors = Anchors(window)
     keep = docs.columns if keep is None else keep
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    with_id = texts.where("doc_id is not null")
+    with_id = docs.where(docs[id_col].isNotNull())
     shared = shared_positions(
-        emit_rows(with_id, ["doc_id", "text"], MARKS, _anchor_rows(anchors)), earlier_only=False
+        emit_rows(with_id, [id_col, text_col], MARKS, _anchor_rows(anchors)), earlier_only=False
     )
+    spot, key = fresh_name(docs, "found_at"), fresh_name(docs, "found_in")
+
+    def with_positions(found: DataFrame) -> DataFrame:
+        # Both joins shuffle the documents alike, so Spark does it once.
+        found = found.select(F.col("doc_id").alias(key), F.col("positions").alias(spot))
+        return docs.join(found, docs[id_col] == found[key], "left")
+
     windows = emit_rows(
-        with_id.join(shared, "doc_id"), ["doc_id", "text", "positions"], MARKS, _window_rows(anchors)
+        with_positions(shared), [id_col, text_col, spot], MARKS, _window_rows(anchors)
     )
     repeated = shared_positions(windows, earlier_only=True)
-    spot = fresh_name(docs, "repeated_at")
-    key = fresh_name(docs, "repeated_in")
-    repeated = repeated.select(F.col("doc_id").alias(key), F.col("positions").alias(spot))
-    joined = docs.join(repeated, docs[id_col].cast("long") == repeated[key], "left")
-    return map_rows(joined, [text_col, spot], CUT, _cut(window), keep=keep, into=into)
+    return map_rows(with_positions(repeated), [text_col, spot], CUT, _cut(window), keep, into)
 
 
 def passage_dedup(spark: SparkSession, root: str) -> DataFrame:

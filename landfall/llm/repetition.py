@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.llm.rows import map_rows
+from landfall.llm.suffixes import sort_suffixes
 from landfall.llm.words import LINES, SPACED, Texts, find_words, mix, slices
 from landfall.sources.tables import read_table
 
@@ -41,40 +42,18 @@ def longest_repeats(symbols: np.ndarray) -> np.ndarray:
     """For each place, the length of the longest string from it that starts at another place too.
 
     `symbols` holds words such that no word is shared between documents, so repeats stay inside one.
-    Suffixes are sorted by prefix doubling; only those still tied are sorted again. The ranks of
-    every doubling step are kept, which gives common prefix lengths by descending through them.
     """
     n = len(symbols)
+    found = np.zeros(n, np.int64)
     if n < 2:
-        return np.zeros(n, np.int64)
-    order = np.argsort(symbols, kind="stable")
-    begins = np.append(True, symbols[order][1:] != symbols[order][:-1])
-    first = np.flatnonzero(begins)
-    rank = np.empty(n + 1, np.int64)
-    rank[n] = -1
-    rank[order] = np.repeat(first, np.diff(np.append(first, n)))
-    levels, step = [rank.copy()], 1
-    while True:
-        slot = np.flatnonzero(~(begins & np.append(begins[1:], True)))
-        if not len(slot):
-            break
-        place = order[slot]
-        key = rank[place] * (n + 1) + rank[np.minimum(place + step, n)] + 1
-        by = np.argsort(key, kind="stable")
-        place, key = place[by], key[by]
-        order[slot] = place
-        new = np.append(True, key[1:] != key[:-1])
-        begins[slot] = new
-        rank[place] = np.repeat(slot[new], np.diff(np.append(np.flatnonzero(new), len(slot))))
-        levels.append(rank.copy())
-        step *= 2
-    tied = np.flatnonzero(levels[0][order[1:]] == levels[0][order[:-1]])
+        return found
+    order, ranks = sort_suffixes(symbols)
+    tied = np.flatnonzero(ranks[0][order[1:]] == ranks[0][order[:-1]])
     left, right = order[tied], order[tied + 1]
     length = np.zeros(len(tied), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
+    for k in range(len(ranks) - 1, -1, -1):
         a, b = np.minimum(left + length, n), np.minimum(right + length, n)
-        length += (levels[k][a] == levels[k][b]).astype(np.int64) << k
-    found = np.zeros(n, np.int64)
+        length += (ranks[k][a] == ranks[k][b]).astype(np.int64) << k
     found[left] = length
     found[right] = np.maximum(found[right], length)
     return found

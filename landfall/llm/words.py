@@ -150,3 +150,19 @@ def window_hashes(words: Words, length: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     at = np.arange(n)
     return range_hashes(prefix_hashes(words.hashes), at, at + length)
+
+
+def cut_words(part: Texts, words: Words, removed: np.ndarray) -> pa.StringArray:
+    """The texts without the flagged words; each goes with what separates it from the next word."""
+    gone = np.flatnonzero(removed)
+    keep = np.ones(len(part.data), bool)
+    if len(gone):
+        text = np.searchsorted(words.first, gone, "right") - 1
+        next_start = np.append(words.starts, len(part.data))[gone + 1]
+        until = np.where(words.first[1:][text] == gone + 1, part.offsets[1:][text], next_start)
+        edge = np.zeros(len(part.data) + 1, np.int64)
+        np.add.at(edge, words.starts[gone], 1)
+        np.add.at(edge, until, -1)
+        keep = np.cumsum(edge)[:-1] == 0
+    offsets = np.append(0, np.cumsum(keep))[part.offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(part.data[keep]))
