@@ -12,6 +12,17 @@ from landfall.session import scratch_path
 
 Columns = dict[str, pa.Array]
 
+#: Rows are handed to functions in pieces of about this size, which bounds a task's memory.
+PIECE_BYTES = 8 << 20
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+            pa.default_memory_pool().release_unused()
+
 
 def map_rows(
     table: DataFrame,
@@ -33,9 +44,7 @@ def map_rows(
     width = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _pieces(batches):
             kept = batch.columns[:width]
             found = function(*batch.columns[width:])
             made = [pa.array(found[n]) if not isinstance(found[n], pa.Array) else found[n] for n in names]

@@ -10,6 +10,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import struct
+from collections.abc import Callable
 from functools import cache
 from itertools import chain
 from pathlib import Path
@@ -36,8 +38,8 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Chunks of text whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 400_000
+#: Chunks of text, and pre-tokens, whose ids a worker remembers.
+REMEMBERED = 120_000
 
 ENCODED = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
 DECODED = T.StructType([T.StructField("text", T.BinaryType())])
@@ -89,31 +91,34 @@ class PerfectHash:
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of a pre-token: join the neighbours of lowest rank, leftmost first, until none join."""
-    n = len(piece)
+    """Ids of a pre-token: join the neighbours of lowest rank, leftmost first, until none join.
+
+    Heap entries are single numbers: rank, then begin and end of the joined bytes.
+    """
+    n, rank_of, push, pop = len(piece), ranks.get, heapq.heappush, heapq.heappop
+    bits = n.bit_length()
+    double, mask = 2 * bits, (1 << bits) - 1
     after, before = list(range(1, n + 1)), list(range(-1, n))
     heap = []
     for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            heap.append((rank, i, i + 2))
+        if (rank := rank_of(piece[i : i + 2])) is not None:
+            heap.append(rank << double | i << bits | i + 2)
     heapq.heapify(heap)
     while heap:
-        _, i, end = heapq.heappop(heap)
+        entry = pop(heap)
+        i, end = entry >> bits & mask, entry & mask
         j = after[i]
-        if j >= n or j < 0 or after[j] != end:
+        if j < 0 or j >= n or after[j] != end:
             continue  # one of the two has been merged since
         after[i], after[j] = end, -1
         if end < n:
             before[end] = i
-            rank = ranks.get(piece[i : after[end]])
-            if rank is not None:
-                heapq.heappush(heap, (rank, i, after[end]))
+            last = after[end]
+            if (rank := rank_of(piece[i:last])) is not None:
+                push(heap, rank << double | i << bits | last)
         h = before[i]
-        if h >= 0:
-            rank = ranks.get(piece[h:end])
-            if rank is not None:
-                heapq.heappush(heap, (rank, h, end))
+        if h >= 0 and (rank := rank_of(piece[h:end])) is not None:
+            push(heap, rank << double | h << bits | end)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -121,7 +126,27 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def _gather(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+class Memory:
+    """Remembers up to twice `size` results; those not used for a while are forgotten."""
+
+    def __init__(self, size: int):
+        self.size, self.new, self.old = size, {}, {}
+
+    def find(self, keys: list[bytes], make: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
+        """The result of each distinct key; `make` computes those that are not remembered."""
+        if len(self.new) > self.size:
+            self.new, self.old = {}, self.new
+        new, old = self.new, self.old
+        missing = [k for k in keys if k not in new]
+        found = {k: old[k] for k in missing if k in old}
+        if len(found) < len(missing):
+            missing = [k for k in missing if k not in found]
+            new.update(zip(missing, make(missing)))
+        new.update(found)
+        return [new[k] for k in keys]
+
+
+def gather(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges `values[begin : begin + size]`, one after another."""
     ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
@@ -154,27 +179,31 @@ class Encoder:
         entries = list(vocabulary)
         self.slot_of = PerfectHash(keys := _hash_all(entries))
         slots = self.slot_of(keys)
-        self.slot_key, self.slot_id = np.empty_like(keys), np.empty(len(keys), np.int64)
+        self.slot_key, self.slot_id = np.empty_like(keys), np.empty(len(keys), "<u4")
         self.slot_key[slots], self.slot_id[slots] = keys, list(vocabulary.values())
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.chunks, self.merged = Memory(REMEMBERED), Memory(REMEMBERED)
+
+    def _merge(self, tokens: list[bytes]) -> list[bytes]:
+        merged = (merge_bytes(t, self.ranks) for t in tokens)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in merged]
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        """Remember the ids of new chunks."""
-        split = [[t.encode() for t in self.pattern.findall(c.decode())] for c in chunks]
-        tokens = list(chain.from_iterable(split))
+    def _split(self, chunks: list[bytes]) -> list[bytes]:
+        """Packed ids of chunks of text."""
+        find = self.pattern.findall
+        split = [find(c.decode()) for c in chunks]
+        tokens = list(set(chain.from_iterable(split)))
         if not tokens:
-            return
-        keys = _hash_all(tokens)
+            return [b""] * len(chunks)
+        encoded = [t.encode() for t in tokens]
+        keys = _hash_all(encoded)
         slots = self.slot_of(keys)
         whole = self.slot_key[slots] == keys
-        ranks = self.ranks
-        ids = [
-            [i] if w and ranks.get(t) == i else merge_bytes(t, ranks)
-            for t, w, i in zip(tokens, whole.tolist(), self.slot_id[slots].tolist())
-        ]
-        at = iter(ids)
-        for chunk, parts in zip(chunks, split):
-            self.known[chunk] = tuple(chain.from_iterable(next(at) for _ in parts))
+        packed = [i.tobytes() for i in self.slot_id[slots]]
+        misses = np.flatnonzero(~whole).tolist()
+        for k, ids in zip(misses, self.merged.find([encoded[k] for k in misses], self._merge)):
+            packed[k] = ids
+        ids_of = dict(zip(tokens, packed)).__getitem__
+        return [b"".join(map(ids_of, parts)) for parts in split]
 
     def encode(self, part: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids before each text."""
@@ -186,14 +215,10 @@ class Encoder:
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         data = part.data.tobytes()
         chunks = [data[a:b] for a, b in zip(begins[first].tolist(), ends[first].tolist())]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [c for c in chunks if c not in self.known]
-        self._learn(new)
-        ids = [self.known[c] for c in chunks]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), "<u4", int(sizes.sum()))
-        stream = _gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
+        ids = self.chunks.find(chunks, self._split)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        stream = gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
         before = np.append(0, np.cumsum(sizes[which]))
         return stream, before[np.searchsorted(begins, part.offsets)]
 
@@ -270,7 +295,7 @@ def decode_ids(
         for part in slices(packed):
             ids = part.data.view("<u4")
             before = np.append(0, np.cumsum(sizes[ids]))
-            found.append(_binary(_gather(data, begins[ids], sizes[ids]), before[part.offsets // 4]))
+            found.append(_binary(gather(data, begins[ids], sizes[ids]), before[part.offsets // 4]))
         return {"text": pa.concat_arrays(found)}
 
     return map_rows(encoded, [ids_col], DECODED, decode, keep=keep, into=into)

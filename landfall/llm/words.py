@@ -1,6 +1,6 @@
 """Words of many texts at once: byte ranges and 64-bit hashes, computed on whole Arrow buffers.
 
-A task gets its rows as Arrow batches. `slices` cuts a batch into runs of rows of a few megabytes,
+A task gets its rows as Arrow batches. `slices` cuts a batch into runs of rows of about a megabyte,
 and `find_words` lists the words of one run without a Python loop over texts or words. Memory is
 about 60 bytes per byte of the run; a single text longer than a run is a run of its own.
 """
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers: dict[str, np.ndarray] = {}
