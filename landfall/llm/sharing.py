@@ -27,21 +27,29 @@ MARKS = T.StructType(
 
 
 def settle_in_batch(
-    hashes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, earlier_only: bool
+    hashes: np.ndarray,
+    doc_ids: np.ndarray,
+    positions: np.ndarray,
+    earlier_only: bool,
+    within: bool = False,
 ) -> dict[str, np.ndarray]:
-    """Rows of `MARKS`: one for each hash of a document, at its first position."""
+    """Rows of `MARKS`: one for each hash of a document, at its first position.
+
+    With `within`, a hash that a document holds twice is shared as well.
+    """
     order = np.lexsort((positions, doc_ids, hashes))
     h, d, p = hashes[order], doc_ids[order], positions[order]
     if not len(h):
         return {"key": h.view(np.int64), "doc_id": d, "position": p, "known": h.astype(bool)}
     new_hash = np.append(True, h[1:] != h[:-1])
     once = new_hash | np.append(True, d[1:] != d[:-1])
+    places = np.diff(np.append(np.flatnonzero(new_hash), len(h)))
     h, d, p, new_hash = h[once], d[once], p[once], new_hash[once]
     begin = np.flatnonzero(new_hash)
     size = np.diff(np.append(begin, len(h)))
     first = np.repeat(d[begin], size)
     later = d != first
-    known = later if earlier_only else np.repeat(size > 1, size)
+    known = later if earlier_only else np.repeat((places if within else size) > 1, size)
     scattered = mix(h + d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     key = np.where(later, scattered, h).view(np.int64)
     return {"key": key, "doc_id": d, "position": p.astype(np.int32), "known": known}

@@ -244,7 +244,7 @@ def _token_bytes(rank_data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
-def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(),
         len(bounds) - 1,
@@ -271,7 +271,7 @@ def encode_texts(
         encoder, ids, counts = _encoder(rank_data, pattern), [], []
         for part in slices(texts):
             stream, before = encoder.encode(part)
-            ids.append(_binary(stream, before * 4))
+            ids.append(binary_array(stream, before * 4))
             counts.append(np.diff(before))
         return {"ids": pa.concat_arrays(ids), "n_tokens": np.concatenate(counts)}
 
@@ -295,7 +295,7 @@ def decode_ids(
         for part in slices(packed):
             ids = part.data.view("<u4")
             before = np.append(0, np.cumsum(sizes[ids]))
-            found.append(_binary(gather(data, begins[ids], sizes[ids]), before[part.offsets // 4]))
+            found.append(binary_array(gather(data, begins[ids], sizes[ids]), before[part.offsets // 4]))
         return {"text": pa.concat_arrays(found)}
 
     return map_rows(encoded, [ids_col], DECODED, decode, keep=keep, into=into)
