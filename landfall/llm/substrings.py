@@ -199,9 +199,20 @@ class Suffixes:
         return places
 
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether the windows at `a` and `b` are the same bytes; each pair is compared in full."""
+        """Whether the windows at `a` and `b` are the same bytes; `a` rises.
+
+        A pair that is one byte further on than the pair before only adds its last byte. If any byte
+        differs, a hash has collided and all pairs are compared in full.
+        """
+        goes_on = np.append(False, (np.diff(a) == 1) & (np.diff(b) == 1))[: len(a)]
+        last = self.data[a + self.length - 1] == self.data[b + self.length - 1]
+        if last.all() and self._same(a[~goes_on], b[~goes_on]).all():
+            return last
+        return self._same(a, b)
+
+    def _same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         same = np.ones(len(a), bool)
-        step = max(1, (1 << 22) // self.length)
+        step = max(1, (1 << 20) // self.length)
         reach = np.arange(self.length)
         for k in range(0, len(a), step):
             x, y = a[k : k + step, None] + reach, b[k : k + step, None] + reach
@@ -221,7 +232,15 @@ def _repeated_runs(rows: pa.Table, length: int) -> dict[str, np.ndarray]:
     row = np.repeat(full, count[full])
     step = np.arange(len(row)) - np.repeat(np.cumsum(count[full]) - count[full], count[full])
     place, offset = begins[row] + step, step - anchor[row]
-    # One class holds the windows with the same anchor at the same offset.
+    # One class holds the windows with the same anchor at the same offset. Only windows whose hash
+    # occurs twice in a class can be repeats; the others need no place in the order.
+    suffixes = Suffixes(spelled, length)
+    classed = key[row].view(np.uint64) + offset.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    classed = mix(classed ^ range_hashes(suffixes.sums, place, place + length))
+    by_hash = np.argsort(classed)
+    alike = classed[by_hash][1:] == classed[by_hash][:-1]
+    twice = np.sort(by_hash[np.append(False, alike)[: len(row)] | np.append(alike, False)[: len(row)]])
+    row, step, place, offset = row[twice], step[twice], place[twice], offset[twice]
     order = np.lexsort((offset, key[row]))
     row, step, place = row[order], step[order], place[order]
     new = np.append(True, (key[row][1:] != key[row][:-1]) | (offset[order][1:] != offset[order][:-1]))[: len(row)]
@@ -229,12 +248,14 @@ def _repeated_runs(rows: pa.Table, length: int) -> dict[str, np.ndarray]:
     several = np.repeat(np.diff(np.append(first, len(row))) > 1, np.diff(np.append(first, len(row))))
     place, new = place[several], new[several]
     if len(place):
-        suffixes = Suffixes(spelled, length)
         place = suffixes.sort(place, np.flatnonzero(new))
         near = np.flatnonzero(~new[1:])
         near = near[suffixes.common(place[near], place[near + 1]) == length]
-        near = near[suffixes.equal(place[near], place[near + 1])]
-        hit = np.unique(np.concatenate([place[near], place[near + 1]]))
+        one, two = place[near], place[near + 1]
+        rising = np.argsort(one)
+        one, two = one[rising], two[rising]
+        same = suffixes.equal(one, two)
+        hit = np.unique(np.concatenate([one[same], two[same]]))
         owner = np.searchsorted(begins[full], hit, "right") - 1
         at = start[full][owner] + hit - begins[full][owner]
         edge = np.append(True, (owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1))[: len(hit)]
