@@ -36,7 +36,7 @@ from landfall.plans.fact import (
 from landfall.schemas import FACT_SCHEMA, LOOKUP_NAME_ALIASES, RACE_COLUMNS, RACES, RAW_TABLES
 from landfall.session import scratch_path
 from landfall.sinks.parquet import write_parquet, write_partitioned
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, table_path
 from landfall.streaming import arrivals
 
 
@@ -68,8 +68,9 @@ def airports(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.airports_dimension(read_table(spark, root, "airport_codes"))
 
 
-def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(spark, label)
+def _written(spark: SparkSession, df: DataFrame, label: str, target: str | None = None) -> DataFrame:
+    """Write to ``target``, replacing what an earlier run left there, or to a new folder."""
+    path = target or scratch_path(spark, label)
     write_parquet(df, path)
     return spark.read.parquet(path)
 
@@ -77,31 +78,41 @@ def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 # --- table builds ------------------------------------------------------------------------------
 
 
-def arrivals_fact_build(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_fact_build(
+    spark: SparkSession, root: str, target: str | None = None
+) -> DataFrame:
     """Build the fact, stage it partitioned by extract year and month, and read it back."""
-    path = scratch_path(spark, "arrivals")
+    path = target or scratch_path(spark, "arrivals")
     stage_fact(fact(spark, root), path)
     return read_staged_fact(spark, path)
 
 
-def dates_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+def dates_dimension_build(
+    spark: SparkSession, root: str, target: str | None = None
+) -> DataFrame:
     """Build the calendar dimension from the fact and write it as Parquet."""
-    return _written(spark, dimensions.dates_dimension(fact(spark, root)), "dates")
+    return _written(spark, dimensions.dates_dimension(fact(spark, root)), "dates", target)
 
 
-def weather_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+def weather_dimension_build(
+    spark: SparkSession, root: str, target: str | None = None
+) -> DataFrame:
     """Build the weather dimension and write it as Parquet."""
-    return _written(spark, weather(spark, root), "weather")
+    return _written(spark, weather(spark, root), "weather", target)
 
 
-def states_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+def states_dimension_build(
+    spark: SparkSession, root: str, target: str | None = None
+) -> DataFrame:
     """Build the states dimension and write it as Parquet."""
-    return _written(spark, states(spark, root), "states")
+    return _written(spark, states(spark, root), "states", target)
 
 
-def airports_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+def airports_dimension_build(
+    spark: SparkSession, root: str, target: str | None = None
+) -> DataFrame:
     """Build the airports dimension and write it as Parquet."""
-    return _written(spark, airports(spark, root), "airports")
+    return _written(spark, airports(spark, root), "airports", target)
 
 
 # --- analytic queries --------------------------------------------------------------------------
@@ -458,31 +469,48 @@ def warehouse_restart_after_stop(
 
 
 # --- streaming ---------------------------------------------------------------------------------
+#
+# ``base`` holds the progress and the output; a later call with the same folder resumes there.
+
 
+def _landed_records(root: str) -> str:
+    """The landed records as a stream source, be the table one file or a folder of part files.
 
-def streaming_port_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    A stream takes a single file only by a pattern, hence the brackets around the last letter.
+    """
+    path = table_path(root, "arrival_records")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def streaming_port_daily_counts(
+    spark: SparkSession, root: str, base: str | None = None
+) -> DataFrame:
     """Stream the arrival records through the running port and day counts; return the counts."""
-    base = scratch_path(spark, "port_daily_counts")
+    base = base or scratch_path(spark, "port_daily_counts")
     arrivals.stream_port_daily_counts(
-        spark, root, f"{base}/checkpoint", f"{base}/counts", pattern="arrival_records.parquet"
+        spark, _landed_records(root), f"{base}/checkpoint", f"{base}/counts"
     )
     return spark.read.parquet(f"{base}/counts").select("i94port", "arrival_date", "arrivals")
 
 
-def streaming_arrivals_dedup(spark: SparkSession, root: str) -> DataFrame:
+def streaming_arrivals_dedup(
+    spark: SparkSession, root: str, base: str | None = None
+) -> DataFrame:
     """Stream the arrival records into a fact folder, each record id once; return the folder."""
-    base = scratch_path(spark, "arrivals_dedup_stream")
+    base = base or scratch_path(spark, "arrivals_dedup_stream")
     arrivals.stream_dedup_into_fact(
-        spark, root, f"{base}/checkpoint", f"{base}/fact", pattern="arrival_records.parquet"
+        spark, _landed_records(root), f"{base}/checkpoint", f"{base}/fact"
     )
     return spark.read.schema(FACT_SCHEMA).parquet(f"{base}/fact").select(*FACT_SCHEMA.names)
 
 
-def streaming_fact_sink(spark: SparkSession, root: str) -> DataFrame:
+def streaming_fact_sink(
+    spark: SparkSession, root: str, base: str | None = None
+) -> DataFrame:
     """Stream the arrival records into the partitioned fact folder; return it read back."""
-    base = scratch_path(spark, "fact_stream")
+    base = base or scratch_path(spark, "fact_stream")
     arrivals.stream_fact_sink(
-        spark, root, f"{base}/checkpoint", f"{base}/fact", pattern="arrival_records.parquet"
+        spark, _landed_records(root), f"{base}/checkpoint", f"{base}/fact"
     )
     return read_staged_fact(spark, f"{base}/fact")
 

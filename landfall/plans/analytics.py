@@ -119,10 +119,11 @@ def arrivals_rollup_port_month(fact: DataFrame) -> DataFrame:
 
     ``level`` counts the rolled-up columns: 0 for detail rows up to 3 for the grand total.
     """
-    return fact.rollup("i94yr", "i94mon", "i94port").agg(
+    counts = fact.groupBy("i94yr", "i94mon", "i94port").agg(_rows().alias("arrivals"))
+    return counts.rollup("i94yr", "i94mon", "i94port").agg(
         (F.grouping("i94yr") + F.grouping("i94mon") + F.grouping("i94port"))
         .cast("int").alias("level"),
-        _rows().alias("arrivals"),
+        F.sum("arrivals").alias("arrivals"),
     ).select("i94yr", "i94mon", "i94port", "level", "arrivals")
 
 
@@ -132,10 +133,11 @@ def arrivals_cube_visa_mode(fact: DataFrame) -> DataFrame:
     ``all_visa``/``all_mode`` mark subtotal rows, so a NULL mode of real rows stays apart from
     the all-modes subtotal.
     """
-    return fact.cube("i94visa", "i94mode").agg(
+    counts = fact.groupBy("i94visa", "i94mode").agg(_rows().alias("arrivals"))
+    return counts.cube("i94visa", "i94mode").agg(
         (F.grouping("i94visa") == 1).alias("all_visa"),
         (F.grouping("i94mode") == 1).alias("all_mode"),
-        _rows().alias("arrivals"),
+        F.sum("arrivals").alias("arrivals"),
     )
 
 

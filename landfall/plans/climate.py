@@ -107,11 +107,12 @@ def temperature_gap_fill(temperatures: DataFrame) -> DataFrame:
     )
     t = F.col("AverageTemperature")
     seen_m = F.when(t.isNotNull(), F.col("_m"))
-    order = Window.partitionBy(*SERIES).orderBy("_m")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    # Both frames grow from the start of their order, so each row is added once.
+    series = Window.partitionBy(*SERIES)
+    before = series.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    after = series.orderBy(F.desc("_m")).rowsBetween(Window.unboundedPreceding, -1)
     t0, m0 = F.last(t, ignorenulls=True).over(before), F.last(seen_m, ignorenulls=True).over(before)
-    t1, m1 = F.first(t, ignorenulls=True).over(after), F.first(seen_m, ignorenulls=True).over(after)
+    t1, m1 = F.last(t, ignorenulls=True).over(after), F.last(seen_m, ignorenulls=True).over(after)
     line = t0 + (t1 - t0) * (F.col("_m") - m0) / (m1 - m0)
     filled = rows.withColumn("_line", F.when(t.isNull(), line))
     return filled.select(

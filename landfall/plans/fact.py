@@ -47,13 +47,13 @@ def build_fact(raw: DataFrame) -> DataFrame:
 
 
 def stage_fact(
-    fact: DataFrame, path: str, replace: str = "all", balance_files: bool = False
+    fact: DataFrame, path: str, replace: str = "all", balance_files: bool = True
 ) -> None:
     """Write the fact as Parquet partitioned by extract year and month.
 
     ``replace="all"`` replaces the previously staged fact; ``"present"`` replaces only the
-    months present in ``fact``. Monthly extracts arrive month by month, so by default no shuffle
-    is spent on file sizes (see ``write_partitioned``).
+    months present in ``fact``. Rows are rebalanced by month first, for well-sized files, unless
+    the caller knows its input to be clustered (see ``write_partitioned``).
     """
     write_partitioned(
         fact.select(*FACT_COLUMNS), path, FACT_PARTITION_COLUMNS, replace=replace,
@@ -118,13 +118,15 @@ def reload_month(
     """Rebuild one extract month of the staged fact, leaving every other month untouched.
 
     The raw rows of that month are selected with a range on the raw columns, which the Parquet
-    scan pushes down, rebuilt, and written with dynamic partition overwrite, so only the month's
-    folder is replaced; running it twice gives the same folder.
+    scan pushes down, rebuilt, and written over the month's own folder; running it twice gives the
+    same folder. If the extract no longer has rows of the month, the folder ends up without rows.
     """
     month_rows = raw.filter(
         whole_number_equals("i94yr", year) & whole_number_equals("i94mon", month)
     )
-    stage_fact(build_fact(month_rows), staged_path, replace="present")
+    folder = f"{staged_path.rstrip('/')}/i94yr={year}/i94mon={month}"
+    rows = build_fact(month_rows).select(*FACT_COLUMNS).drop(*FACT_PARTITION_COLUMNS)
+    rows.hint("rebalance").write.mode("overwrite").parquet(folder)
 
 
 def merge_by_key(

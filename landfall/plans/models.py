@@ -118,8 +118,10 @@ def monthly_port_series(fact: DataFrame) -> DataFrame:
     )
 
 
-def port_arrival_forecast(fact: DataFrame, window: int = 12, method: str = "mean") -> DataFrame:
-    """Next month's arrivals per port from its last ``window`` months (empty months count as 0).
+def port_arrival_forecast(fact: DataFrame, window: int | None = None, method: str = "mean") -> DataFrame:
+    """Next month's arrivals per port from its monthly history (empty months count as 0).
+
+    All months count, or the last ``window`` ones if the caller wants recent months only.
 
     ``method="mean"`` (the default) forecasts the mean of those months; on the monthly history it
     beats both the last month's count and a straight-line trend when the next month is held out.
@@ -129,10 +131,11 @@ def port_arrival_forecast(fact: DataFrame, window: int = 12, method: str = "mean
     """
     if method not in ("mean", "trend"):
         raise ValueError("method must be 'mean' or 'trend'")
-    series = monthly_port_series(fact)
-    recent = series.withColumn(
-        "_last", F.max("t").over(Window.partitionBy("i94port"))
-    ).filter(F.col("t") > F.col("_last") - window)
+    recent = monthly_port_series(fact)
+    if window is not None:
+        recent = recent.withColumn(
+            "_last", F.max("t").over(Window.partitionBy("i94port"))
+        ).filter(F.col("t") > F.col("_last") - window)
     t = F.col("t").cast("double")
     y = F.col("arrivals").cast("double")
     fit = recent.groupBy("i94port").agg(

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +69,17 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; the declared schema spares reading any file."""
+    try:
+        spark.read.schema("any int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 # --- create -----------------------------------------------------------------------------------
 
 
@@ -81,9 +93,13 @@ def create_tables(spark: SparkSession, wh: Warehouse, tables: Sequence[str] = TA
     for name in tables:
         schema, _, partitions = WAREHOUSE_TABLES[name]
         part = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        # The explicit location lets a new application without the old catalog find the data again.
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({ddl(schema)}) USING parquet{part}"
+            f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({ddl(schema)}) USING parquet{part} "
+            f"LOCATION '{wh.location.rstrip('/')}/{name}'"
         )
+        if partitions and _exists(spark, f"{wh.location.rstrip('/')}/{name}"):
+            spark.catalog.recoverPartitions(wh.table(name))
 
 
 COLUMNS_SCHEMA = T.StructType(
@@ -103,10 +119,8 @@ def describe_tables(spark: SparkSession, wh: Warehouse, tables: Sequence[str] =
     the number of staged rows waiting to be loaded (NULL when nothing is staged)."""
     staged = {}
     for table in tables:
-        try:
-            staged[table] = spark.read.parquet(wh.staged(table)).count()
-        except Exception:
-            staged[table] = None
+        path = wh.staged(table)
+        staged[table] = spark.read.parquet(path).count() if _exists(spark, path) else None
     rows = []
     for table in tables:
         _, key, _ = WAREHOUSE_TABLES[table]
@@ -152,14 +166,12 @@ def load_full_refresh(spark: SparkSession, wh: Warehouse, table: str) -> None:
     """Replace all rows of ``table`` with its staged rows, matching columns by name.
 
     The staged data is validated first; if it is missing or does not fit, the table keeps its
-    previous rows. Then the table is cleared and the staged rows are copied in. Clearing and
-    copying are two steps, so a failure between them leaves the table empty until the load is
-    run again.
+    previous rows. Then one overwrite replaces all rows; a load that fails is run again.
     """
     rows = _validated(spark, table, wh.staged(table))
     target_cols = spark.table(wh.table(table)).columns
-    spark.sql(f"TRUNCATE TABLE {wh.table(table)}")
-    rows.select(*target_cols).write.insertInto(wh.table(table))
+    writer = rows.select(*target_cols).write.option("partitionOverwriteMode", "static")
+    writer.insertInto(wh.table(table), overwrite=True)
     _log.info("loaded %s from staging", table)
 
 
@@ -223,7 +235,7 @@ def daily_run(
     raw_root: str,
     wh: Warehouse,
     until: str | None = None,
-    balance_fact_files: bool = False,
+    balance_fact_files: bool = True,
 ) -> DataFrame | None:
     """Build, stage, create, load and check the five tables from the raw tables in ``raw_root``.
 

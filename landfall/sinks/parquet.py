@@ -17,7 +17,7 @@ def write_partitioned(
     path: str,
     columns: Sequence[str],
     replace: str = "all",
-    balance_files: bool = False,
+    balance_files: bool = True,
 ) -> None:
     """Write a Parquet dataset partitioned by ``columns``.
 
@@ -25,12 +25,10 @@ def write_partitioned(
     partitions that occur in ``df`` and leaves the others untouched (dynamic partition
     overwrite, set for this write only).
 
-    By default rows are written where they are: each task sorts its rows by the partition
-    columns and writes one file per partition value it holds, with no shuffle. Input that arrives
-    clustered by the partition columns (monthly extracts) thus gives about one file per task.
-    ``balance_files=True`` first rebalances rows on the partition columns, so adaptive execution
-    can split large partitions and merge small ones into well-sized files; that costs a shuffle
-    of all rows and pays off only when every task holds rows of many partitions.
+    By default rows are first rebalanced on the partition columns, so adaptive execution splits
+    large partitions and merges small ones into well-sized files, however the input is ordered.
+    ``balance_files=False`` saves that shuffle for input that is clustered by the partition columns
+    already; then each task writes one file per partition value it holds.
     """
     if replace not in ("all", "present"):
         raise ValueError("replace must be 'all' or 'present'")

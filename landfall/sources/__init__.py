@@ -1,4 +1,4 @@
-"""Readers: landed Parquet tables, CSV exports, code lookups, SAS extracts and the staged fact."""
+"""Readers: landed Parquet tables, CSV exports, code lookups and the staged fact."""
 
 from landfall.sources.tables import read_table, table_path
 

@@ -31,6 +31,7 @@ def _text_reader(spark: SparkSession, sep: str, multiline: bool):
         .option("multiLine", multiline)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)  # a header in another order is an error, not a shift
     )
 
 
@@ -129,6 +130,7 @@ def scan_csv_permissive(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)  # a header in another order is an error, not a shift
         .option("columnNameOfCorruptRecord", corrupt)
         .schema(with_raw)
         .csv(path)

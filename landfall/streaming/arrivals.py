@@ -19,15 +19,16 @@ from landfall.schemas import ARRIVAL_RECORDS_SCHEMA, FACT_COLUMNS, FACT_PARTITIO
 
 
 def read_arrival_stream(
-    spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Arrival record files in ``source_dir`` matching ``pattern``, as a stream."""
-    return (
-        spark.readStream.schema(ARRIVAL_RECORDS_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Arrival record files in ``source_dir`` matching ``pattern``, as a stream.
+
+    A batch takes all files that have landed, or ``files_per_batch`` at most.
+    """
+    reader = spark.readStream.schema(ARRIVAL_RECORDS_SCHEMA).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -57,7 +58,7 @@ def stream_port_daily_counts(
     checkpoint_dir: str,
     output_dir: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count arrivals per port and day continuously, publishing the full table each batch.
@@ -84,7 +85,7 @@ def stream_dedup_into_fact(
     checkpoint_dir: str,
     output_dir: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append fact rows to ``output_dir``, each record id once, however late a repeat arrives.
@@ -109,7 +110,7 @@ def stream_fact_sink(
     checkpoint_dir: str,
     output_dir: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append raw arrival records, as fact rows, to the month-partitioned fact folder.

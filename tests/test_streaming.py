@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from landfall import jobs
 from landfall.plans.fact import build_fact, read_staged_fact
 from landfall.schemas import FACT_SCHEMA
 from landfall.sources.tables import read_table
@@ -100,3 +101,18 @@ def test_fact_sink_stopped_while_running_then_restarted(spark, landing, scratch)
     arrivals.stream_fact_sink(spark, folder, ck, out)
     got = read_staged_fact(spark, out)
     assert_same_rows(got.collect(), build_fact(raw).collect(), "fact sink after stop")
+
+
+def test_landed_folder_streams_in_full_and_resumes(spark, sf0001, tmp_path):
+    """A landed table of several part files gives the batch result; a second call adds nothing."""
+    raw = read_table(spark, sf0001, "arrival_records").limit(900)
+    root = str(tmp_path / "landed")
+    raw.repartition(3).write.parquet(f"{root}/arrival_records.parquet")
+    base = str(tmp_path / "stream")
+    first = jobs.streaming_fact_sink(spark, root, base)
+    assert first.count() == 900
+    assert jobs.streaming_fact_sink(spark, root, base).count() == 900
+    ids = raw.select("cicid").distinct().count()
+    assert jobs.streaming_arrivals_dedup(spark, root).count() == ids
+    counts = jobs.streaming_port_daily_counts(spark, root)
+    assert counts.agg({"arrivals": "sum"}).first()[0] == 900
