@@ -131,14 +131,16 @@ def _threshold(margins: np.ndarray, toxic: np.ndarray) -> float:
 
 def _fit_words(insults: list[str], harmless: list[str], landmarks: int, more: list[str] = []) -> Model:
     """Fit the machine on words; all insults, some harmless words and `more` are landmarks."""
-    vectors = _vectors(insults + harmless)
-    spread = vectors[len(insults) :: max(1, len(harmless) // landmarks)]
-    marks = np.concatenate([vectors[: len(insults)], spread, *([_vectors(more)] if more else [])])
+    words = insults + harmless
+    marks = _vectors(insults + harmless[:: max(1, len(harmless) // landmarks)] + more)
     # Nystroem features: kernel values with the landmarks, whitened by the landmarks' own kernel.
     values, axes = np.linalg.eigh((marks @ marks.T).astype(float))
     whiten = (axes / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
-    features = (vectors @ marks.T) @ whiten
-    weights = fit_svm(features, np.arange(len(vectors)) < len(insults), steps=1000)
+    # A few hundred words at a time: their triple vectors are long.
+    features = np.concatenate(
+        [_vectors(words[k : k + 500]) @ marks.T @ whiten for k in range(0, len(words), 500)]
+    )
+    weights = fit_svm(features, np.arange(len(words)) < len(insults), steps=1000)
     return Model((marks.T @ (whiten @ weights[:-1])).astype(np.float32), float(weights[-1]), SLOPE, 0.0)
 
 
