@@ -144,6 +144,15 @@ def _fit_words(insults: list[str], harmless: list[str], landmarks: int, more: li
     return Model((marks.T @ (whiten @ weights[:-1])).astype(np.float32), float(weights[-1]), SLOPE, 0.0)
 
 
+def draw_labelled(labelled: DataFrame, per_class: int = 3000, seed: int = 0) -> DataFrame:
+    """At most about `per_class` rows of each label, drawn by a hash of `doc_id`; labels other than 0 and 1 go."""
+    labelled = labelled.where("toxic in (0, 1)")
+    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(f"toxicity sample {seed}")), F.lit(1_000_000)) / 1_000_000
+    toxic, clean = (per_class / max(1, sizes.get(label, 0)) for label in (1, 0))
+    return labelled.where(draw < F.when(F.col("toxic") == 1, toxic).otherwise(clean))
+
+
 def train_toxicity(
     labelled: DataFrame, per_class: int = 3000, landmarks: int = 200, seed: int = 0
 ) -> Model | None:
@@ -151,14 +160,9 @@ def train_toxicity(
 
     None if either label is missing.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)")
-    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return None
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(f"toxicity sample {seed}")), F.lit(1_000_000)) / 1_000_000
-    share = F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(per_class / sizes[0])
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))
-    texts = labelled.where(draw < share).select("doc_id", "toxic", "text").cache()
+    texts = draw_labelled(labelled.where("text is not null"), per_class, seed)
+    texts = texts.select("doc_id", "toxic", "text").cache()
     sample = texts.select("doc_id", "toxic", F.explode(words).alias("word"))
     sample = sample.where(F.length("word") >= 3)
     per_word = sample.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).cache()
@@ -212,7 +216,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
-    model = train_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    # The labels are drawn before they meet the texts: few enough to send to every task.
+    drawn = draw_labelled(labels.where(~held_out).distinct())
+    model = train_toxicity(docs.join(F.broadcast(drawn), "doc_id"))
     score = F.col("toxicity.score")
     return score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id",
