@@ -5,8 +5,9 @@ more step for each coordinate, gives all minima. Documents that agree on a band
 candidates, and every link is confirmed on the full shingle sets.
 
 Large groups never turn into all their pairs. Documents with equal sets are one class. Each bucket
-first compares its members with its smallest one only. What that leaves in different components is
-then compared within the bucket, and a sketch of the signature screens those pairs.
+first compares its members with its smallest one only. Members that this leaves in different
+components are then compared if they share one of their rarest shingles, as every linked pair must,
+and a sketch of the signature screens those pairs.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ SIGNATURE = T.StructType(
         *(T.StructField(c, T.LongType()) for c in SKETCH),
     ]
 )
+SHINGLES = T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))])
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -144,6 +146,40 @@ def _differences(x: str, y: str):
     return total
 
 
+def _sharing_rare_shingles(opened: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of `opened` (doc_id, label, sketch, text) with unlike labels that may be linked.
+
+    Put all shingles in one order, rarest first. The first shingle that two linked sets share comes
+    early in both, or too few are left behind it. So no linked pair is missed, while the text that a
+    large group of loosely similar documents has in common brings none of them together.
+    """
+
+    def spell(texts: pa.Array) -> dict[str, pa.Array]:
+        hashes, firsts = zip(*map(_shingles, slices(texts)))
+        offsets = np.append(0, np.cumsum(np.concatenate([np.diff(f) for f in firsts]))).astype(np.int32)
+        return {"shingles": pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))}
+
+    spelled = stored(map_rows(opened, ["text"], SHINGLES, spell, keep=["doc_id", "label", *SKETCH]), "shingles")
+    each = spelled.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("times"))
+    rarest_first = Window.partitionBy("doc_id").orderBy("times", "shingle")
+    ranked = each.join(often, "shingle").withColumn("before", F.row_number().over(rarest_first) - 1)
+    # A set may lack this share of the union, or, as the smaller one of two, of both sizes together.
+    early = ranked.where((F.col("times") > 1) & (100 * F.col("before") <= (100 - percent) * F.col("size")))
+    early = early.join(spelled.drop("shingles"), "doc_id")
+    smaller = early.where((100 + percent) * F.col("before") <= (100 - percent) * F.col("size"))
+    enough_left = F.least(F.expr("x.size - x.before"), F.expr("y.size - y.before")) * (100 + percent) >= percent * (
+        F.col("x.size") + F.col("y.size")
+    )
+    return (
+        smaller.alias("x")
+        .join(early.alias("y"), F.expr("x.shingle = y.shingle and x.size <= y.size and x.label <> y.label"))
+        .where(enough_left & (_differences("x", "y") <= MAX_DIFFERENT))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_copy_groups(
     docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -175,16 +211,9 @@ def near_copy_groups(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("label")
     )
     mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    open_rows = labelled.join(mixed.where("low < high").select("band"), "band")
-    open_rows = open_rows.join(firsts.select("doc_id", *SKETCH), "doc_id")
-    cross = (
-        open_rows.alias("x")
-        .join(open_rows.alias("y"), F.expr("x.band = y.band and x.label < y.label"))
-        .where(_differences("x", "y") <= MAX_DIFFERENT)
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-        .join(star, ["a", "b"], "left_anti")
-    )
+    opened = labelled.join(mixed.where("low < high").select("band"), "band").select("doc_id", "label").distinct()
+    opened = opened.join(firsts.select("doc_id", *SKETCH), "doc_id").join(texts, "doc_id").dropDuplicates(["doc_id"])
+    cross = _sharing_rare_shingles(opened, percent).join(star, ["a", "b"], "left_anti")
     more = stored(_confirmed(cross, texts, percent), "near_pairs")
     found = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
     groups = (
