@@ -117,10 +117,11 @@ def shingle_set(text: str | None) -> set[tuple[bytes, ...]]:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets have `percent` of their union in common."""
+    """The rows of `pairs` whose documents a and b have `percent` of their full sets' union in common."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    both = pairs.join(left, "a").join(right, "b").select(*pairs.columns, "text_a", "text_b")
+    names, result = pairs.columns, pairs.schema
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, set()
@@ -132,9 +133,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 other = shingle_set(x.as_py())
                 common = len(other & last_set)
                 linked.append(100 * common >= percent * (len(other) + len(last_set) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(names).filter(pa.array(linked, pa.bool_()))
 
-    return both.mapInArrow(confirm, "a long, b long")
+    return both.mapInArrow(confirm, result)
 
 
 def _differences(x: str, y: str):
@@ -146,27 +147,34 @@ def _differences(x: str, y: str):
     return total
 
 
-def _sharing_rare_shingles(opened: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of `opened` (doc_id, label, sketch, text) with unlike labels that may be linked.
-
-    Put all shingles in one order, rarest first. The first shingle that two linked sets share comes
-    early in both, or too few are left behind it. So no linked pair is missed, while the text that a
-    large group of loosely similar documents has in common brings none of them together.
-    """
+def _spelled(opened: DataFrame) -> DataFrame:
+    """`opened` (doc_id, label, sketch, text) with the distinct shingle hashes of each text, stored."""
 
     def spell(texts: pa.Array) -> dict[str, pa.Array]:
         hashes, firsts = zip(*map(_shingles, slices(texts)))
         offsets = np.append(0, np.cumsum(np.concatenate([np.diff(f) for f in firsts]))).astype(np.int32)
         return {"shingles": pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))}
 
-    spelled = stored(map_rows(opened, ["text"], SHINGLES, spell, keep=["doc_id", "label", *SKETCH]), "shingles")
-    each = spelled.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    often = each.groupBy("shingle").agg(F.count("*").alias("times"))
+    keep = ["doc_id", "label", *SKETCH, "text"]
+    return stored(map_rows(opened, ["text"], SHINGLES, spell, keep=keep), "shingles")
+
+
+def _sharing_rare_shingles(spelled: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with unlike labels (low, high) that may be linked, of documents as `_spelled` gives.
+
+    Put all shingles in one order, rarest first. The first shingle that two linked sets share comes
+    early in both, or too few are left behind it. So no linked pair is missed, while the text that a
+    large group of loosely similar documents has in common brings none of them together.
+    """
+    each = spelled.select("doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(
+        F.count("*").alias("times"), (F.min("label") < F.max("label")).alias("crosses")
+    )
     rarest_first = Window.partitionBy("doc_id").orderBy("times", "shingle")
-    ranked = each.join(often, "shingle").withColumn("before", F.row_number().over(rarest_first) - 1)
+    ranked = each.drop("label").join(often, "shingle").withColumn("before", F.row_number().over(rarest_first) - 1)
     # A set may lack this share of the union, or, as the smaller one of two, of both sizes together.
-    early = ranked.where((F.col("times") > 1) & (100 * F.col("before") <= (100 - percent) * F.col("size")))
-    early = early.join(spelled.drop("shingles"), "doc_id")
+    early = ranked.where((F.col("crosses")) & (100 * F.col("before") <= (100 - percent) * F.col("size")))
+    early = early.join(spelled.select("doc_id", "label", *SKETCH), "doc_id")
     smaller = early.where((100 + percent) * F.col("before") <= (100 - percent) * F.col("size"))
     enough_left = F.least(F.expr("x.size - x.before"), F.expr("y.size - y.before")) * (100 + percent) >= percent * (
         F.col("x.size") + F.col("y.size")
@@ -175,7 +183,12 @@ def _sharing_rare_shingles(opened: DataFrame, percent: int) -> DataFrame:
         smaller.alias("x")
         .join(early.alias("y"), F.expr("x.shingle = y.shingle and x.size <= y.size and x.label <> y.label"))
         .where(enough_left & (_differences("x", "y") <= MAX_DIFFERENT))
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .select(
+            F.least("x.doc_id", "y.doc_id").alias("a"),
+            F.greatest("x.doc_id", "y.doc_id").alias("b"),
+            F.least("x.label", "y.label").alias("low"),
+            F.greatest("x.label", "y.label").alias("high"),
+        )
         .distinct()
     )
 
@@ -213,14 +226,18 @@ def near_copy_groups(
     mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     opened = labelled.join(mixed.where("low < high").select("band"), "band").select("doc_id", "label").distinct()
     opened = opened.join(firsts.select("doc_id", *SKETCH), "doc_id").join(texts, "doc_id").dropDuplicates(["doc_id"])
-    cross = _sharing_rare_shingles(opened, percent).join(star, ["a", "b"], "left_anti")
-    more = stored(_confirmed(cross, texts, percent), "near_pairs")
-    found = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
+    spelled = _spelled(opened)
+    cross = _sharing_rare_shingles(spelled, percent).join(star, ["a", "b"], "left_anti")
+    # The new links join whole components, so only the components' names are followed from here.
+    merged = connected_components(_confirmed(cross, spelled, percent).select("low", "high"))
+    merged = merged.select(F.col("node").alias("label"), F.col("component").alias("whole"))
     groups = (
         classes.select("doc_id", "class_id")
         .dropDuplicates(["doc_id"])
-        .join(found, "class_id", "left")
-        .select("doc_id", F.coalesce("component", "class_id").alias("component"))
+        .join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
+        .select("doc_id", F.coalesce("component", "class_id").alias("label"))
+        .join(merged, "label", "left")
+        .select("doc_id", F.coalesce("whole", "label").alias("component"))
     )
     component = F.coalesce("component", "doc_id")
     return signed.join(groups, "doc_id", "left").select(
