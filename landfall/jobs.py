@@ -538,13 +538,14 @@ def arrivals_stratified_sample(
 ) -> DataFrame:
     """A repeatable sample of fact rows drawn within each port of entry.
 
-    Rows are identified by their file and position in it, so copies of a record are drawn
-    independently and the draw does not depend on how the files are split into tasks.
+    Rows are identified by their file's path within the table and their position in it, so copies
+    of a record are drawn independently and the draw does not depend on how the files are split
+    into tasks.
     """
     raw = read_table(spark, root, "arrival_records")
     rows = raw.select(
         *fact_columns(),
-        F.col("_metadata.file_name").alias("_file"),
+        F.regexp_replace("_metadata.file_path", "^.*?/arrival_records", "").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
     kept = sketches.stratified_sample(rows, "i94port", fraction, seed, ["_file", "_row"])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.casts import whole_number
+from landfall.operators.joins import checked_broadcast
 
 
 def approx_distinct_admissions_by_country(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -63,13 +64,16 @@ def stratified_sample(
     fraction: float | dict = 0.01,
     seed: int = 42,
     row_id: Sequence[str] = (),
+    draws: int = 8,
 ) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (or ``fraction[stratum]``).
-
-    The draw is a hash of the seed and the row's identity ``row_id`` (columns that tell rows
-    apart, e.g. file name and row position), so it does not depend on how rows are partitioned:
-    the same seed and input give the same rows. Each stratum is sampled on its own rate, and no
-    stratum is collected in one place.
+    """Keep about ``fraction`` (or ``fraction[stratum]``) of the rows of every stratum.
+
+    A draw keeps each row with that probability, by a hash of the seed and the row's identity
+    ``row_id`` (columns that tell rows apart, e.g. file and row position). So it does not depend on
+    how rows are partitioned: the same seed and input give the same rows. One draw may miss a
+    stratum's share by chance, so one aggregate counts what ``draws`` independent draws keep, and
+    each stratum uses its first draw within 4 standard deviations (4 √(fraction · rows) + 1), or
+    the nearest one if none is. Rows with a NULL stratum are a stratum of their own.
     """
     if isinstance(fraction, dict):
         rates = F.create_map(*[x for k, v in fraction.items() for x in (F.lit(k), F.lit(float(v)))])
@@ -77,4 +81,18 @@ def stratified_sample(
     else:
         rate = F.lit(float(fraction))
     ids = [F.col(c) for c in row_id] or [F.col(c) for c in df.columns]
-    return df.filter(_uniform(seed, ids) < rate)
+    counts = df.groupBy(F.col(strata).alias("_stratum")).agg(
+        (F.count(F.lit(1)) * F.first(rate)).alias("_expected"),
+        *(F.count_if(_uniform(seed, [F.lit(i), *ids]) < rate).alias(f"_kept_{i}") for i in range(draws)),
+    )
+    allowed = 4 * F.sqrt("_expected") + 1
+    misses = [
+        F.struct(F.greatest(F.abs(F.col(f"_kept_{i}") - F.col("_expected")) - allowed, F.lit(0.0)), F.lit(i).alias("draw"))
+        for i in range(draws)
+    ]
+    chosen = checked_broadcast(counts.select("_stratum", F.least(*misses)["draw"].alias("_draw")))
+    return (
+        df.join(chosen, F.col(strata).eqNullSafe(F.col("_stratum")))
+        .filter(_uniform(seed, [F.col("_draw"), *ids]) < rate)
+        .drop("_stratum", "_draw")
+    )

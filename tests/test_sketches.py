@@ -55,24 +55,28 @@ def test_top_ports_bounds(spark, sf001):
     assert all(p in returned for p, c in counts.items() if c > c10 + 0.001 * n)
 
 
-def test_stratified_sample_is_repeatable_and_within_bounds(spark, sf001):
-    first = jobs.arrivals_stratified_sample(spark, sf001)
-    second = jobs.arrivals_stratified_sample(spark, sf001)
+@pytest.mark.parametrize("seed", [42, 1, 2, 3])
+def test_stratified_sample_is_repeatable_and_within_bounds(spark, sf001, seed):
+    first = jobs.arrivals_stratified_sample(spark, sf001, seed=seed)
+    second = jobs.arrivals_stratified_sample(spark, sf001, seed=seed)
     rows = sorted(map(tuple, first.collect()), key=repr)
     assert rows == sorted(map(tuple, second.collect()), key=repr)
     kept = Counter(r[5] for r in rows)
-    sizes = Counter(r[0] for r in jobs.fact(spark, sf001).select("i94port").collect())
-    total = sum(sizes.values())
-    assert abs(len(rows) - 0.01 * total) <= 4 * math.sqrt(0.01 * total) + 1
-    # Independent draws leave a port outside 4 standard deviations + 1 with probability about
-    # 1e-4; over a few hundred ports at most a couple may fall outside.
-    outside = [p for p, n in sizes.items()
-               if abs(kept.get(p, 0) - 0.01 * n) > 4 * math.sqrt(0.01 * n) + 1]
-    assert len(outside) <= 2, outside
     fact_rows = Counter(map(tuple, jobs.fact(spark, sf001).collect()))
+    sizes = Counter()
+    for row, n in fact_rows.items():
+        sizes[row[5]] += n
+    for port, n in sizes.items():
+        assert abs(kept[port] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1, (port, n, kept[port])
     assert all(fact_rows[r] >= c for r, c in Counter(rows).items())
 
 
+def test_sample_keeps_rows_without_a_stratum(spark):
+    df = spark.range(20000).select(F.when(F.col("id") % 2 == 0, "s").alias("s"), "id")
+    counts = dict(sketches.stratified_sample(df, "s", 0.1, row_id=["id"]).groupBy("s").count().collect())
+    assert set(counts) == {"s", None} and all(abs(n - 1000) <= 4 * math.sqrt(1000) + 1 for n in counts.values())
+
+
 def test_per_stratum_rates(spark):
     df = spark.range(20000).select(
         (F.col("id") % 2).cast("string").alias("s"), F.col("id")
