@@ -35,12 +35,13 @@ def settle_in_batch(
 ) -> dict[str, np.ndarray]:
     """Rows of `MARKS`: one for each hash of a document, at its first position.
 
-    With `within`, a hash that a document holds twice is shared as well.
+    With `within`, a hash that a document holds twice is shared as well. Besides, `places` has how
+    often the batch holds the hash, in the row that speaks for it, and 0 in the others.
     """
     order = np.lexsort((positions, doc_ids, hashes))
     h, d, p = hashes[order], doc_ids[order], positions[order]
     if not len(h):
-        return {"key": h.view(np.int64), "doc_id": d, "position": p, "known": h.astype(bool)}
+        return {"key": h.view(np.int64), "doc_id": d, "position": p, "known": h.astype(bool), "places": p}
     new_hash = np.append(True, h[1:] != h[:-1])
     once = new_hash | np.append(True, d[1:] != d[:-1])
     places = np.diff(np.append(np.flatnonzero(new_hash), len(h)))
@@ -52,7 +53,8 @@ def settle_in_batch(
     known = later if earlier_only else np.repeat((places if within else size) > 1, size)
     scattered = mix(h + d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     key = np.where(later, scattered, h).view(np.int64)
-    return {"key": key, "doc_id": d, "position": p.astype(np.int32), "known": known}
+    held = np.where(later, 0, np.repeat(places, size))
+    return {"key": key, "doc_id": d, "position": p.astype(np.int32), "known": known, "places": held}
 
 
 def shared_positions(marks: DataFrame, earlier_only: bool) -> DataFrame:

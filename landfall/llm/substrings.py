@@ -6,6 +6,10 @@ windows whose anchor occurs twice need a closer look. Their surroundings are bro
 anchor, and there the windows are sorted as suffixes. Two suffixes are compared by the hashes of their
 prefixes: a binary search finds how far they agree, and the next byte decides. Neighbours in sorted
 order that agree over a whole window are repeats, which is verified byte by byte.
+
+An anchor inside a very common line has as many surroundings as there are documents with that line.
+The windows of such crowded anchors are brought together by their own hash instead, once per batch,
+so no task gets all of them; two windows count as equal there if two independent 64-bit hashes agree.
 """
 
 from __future__ import annotations
@@ -14,16 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.llm.rows import emit_rows, fresh_name, map_rows
-from landfall.llm.sharing import MARKS, same_hash_as_marked, settle_in_batch, shared_positions
+from landfall.llm.rows import emit_rows, fresh_name, map_rows, stored
+from landfall.llm.sharing import MARKS, same_hash_as_marked, settle_in_batch
 from landfall.llm.tokens import binary_array, gather
-from landfall.llm.words import BYTE_VALUES, Texts, mix, prefix_hashes, range_hashes, slices
+from landfall.llm.words import BYTE_VALUES, SLICE_BYTES, Texts, mix, prefix_hashes, range_hashes, slices
 from landfall.sources.tables import read_table
 
+ANCHORS = T.StructType([*MARKS, T.StructField("places", T.LongType())])
+#: A row with the anchor `ALONE` is one window: its key is the window's hash, its bytes a second hash.
+ALONE = -1
+SECOND_VALUES = mix(BYTE_VALUES + np.uint64(1))
 SURROUNDINGS = T.StructType(
     [
         T.StructField("key", T.LongType()),
@@ -100,11 +108,68 @@ def _mark(length: int):
     return rows
 
 
-def _surroundings(length: int):
+def _shared_anchors(anchors: DataFrame, crowd: int) -> DataFrame:
+    """(doc_id, positions, crowded): places of anchors that occur twice, and the hashes of crowded ones.
+
+    Each hash that occurs more than `crowd` times is listed with one of its documents.
+    """
+    group = Window.partitionBy("key")
+    low, high = F.min("doc_id").over(group), F.max("doc_id").over(group)
+    speaks = (F.sum("places").over(group) > crowd) & (F.col("doc_id") == low)
+    return (
+        anchors.select("*", (low < high).alias("other"), F.when(speaks, F.col("key")).alias("crowded"))
+        .where("known or other")
+        .groupBy("doc_id")
+        .agg(F.collect_list("position").alias("positions"), F.collect_set("crowded").alias("crowded"))
+    )
+
+
+def _ranges(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each range, from flags of the places that begin one."""
+    return np.flatnonzero(edges), np.flatnonzero(np.append(edges[1:], True)[: len(edges)])
+
+
+def _single_windows(length: int, doc, start, count, spelled) -> Iterator[dict]:
+    """`SURROUNDINGS` of each distinct window of some runs, and the runs of windows that repeat here."""
+    row = np.repeat(np.arange(len(count)), count)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    place = step + np.repeat(np.cumsum(count + length - 1) - (count + length - 1), count)
+    one, two = (
+        range_hashes(prefix_hashes(values[spelled]), place, place + length) for values in (BYTE_VALUES, SECOND_VALUES)
+    )
+    order = np.lexsort((two, one))
+    new = np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0))
+    begin = np.flatnonzero(new)
+    times = np.diff(np.append(begin, len(order)))
+    sent = order[begin]
+    yield {
+        "key": one[sent].view(np.int64),
+        "doc_id": doc[row[sent]],
+        "start": (start[row] + step)[sent].astype(np.int32),
+        "windows": np.ones(len(sent), np.int32),
+        "anchor": np.full(len(sent), ALONE, np.int32),
+        "known": np.zeros(len(sent), bool),
+        "bytes": binary_array(two[sent].view(np.uint8), 8 * np.arange(len(sent) + 1)),
+    }
+    again = np.sort(order[np.repeat(times > 1, times)])
+    head, tail = _ranges(np.append(True, (np.diff(again) != 1) | (np.diff(row[again]) != 0))[: len(again)])
+    head, tail = again[head], again[tail]
+    yield {
+        "key": mix(one[head] + head.astype(np.uint64)).view(np.int64),
+        "doc_id": doc[row[head]],
+        "start": (start[row] + step)[head].astype(np.int32),
+        "windows": (tail - head + 1).astype(np.int32),
+        "anchor": np.zeros(len(head), np.int32),
+        "known": np.ones(len(head), bool),
+        "bytes": binary_array(np.zeros(0, np.uint8), np.zeros(len(head) + 1, np.int64)),
+    }
+
+
+def _surroundings(length: int, crowded: np.ndarray):
     """For each run of windows with a shared anchor, the bytes under its windows.
 
     Runs that are alike over all their bytes are settled here; one of them still goes out, with its
-    bytes, for the other batches to find.
+    bytes, for the other batches to find. Runs of `crowded` anchors go out window by window.
     """
 
     def rows(doc_ids: pa.Array, texts: pa.Array, shared: pa.Array) -> Iterator[dict]:
@@ -130,16 +195,26 @@ def _surroundings(length: int):
         sent[one] = True
         scattered = mix(whole + np.arange(len(key), dtype=np.uint64))
         begins = np.cumsum(size) - size
-        kept = np.where(sent, size, 0)
+        apart, known = np.isin(key, crowded), times[which] > 1
+        single = np.flatnonzero(sent & apart)
+        sent &= ~apart
+        kept, out = np.where(sent, size, 0), sent | known
         yield {
-            "key": np.where(sent, key, scattered).view(np.int64),
-            "doc_id": doc,
-            "start": start.astype(np.int32),
-            "windows": count.astype(np.int32),
-            "anchor": anchor.astype(np.int32),
-            "known": times[which] > 1,
-            "bytes": binary_array(gather(spelled, begins, kept), np.append(0, np.cumsum(kept))),
+            "key": np.where(sent, key, scattered).view(np.int64)[out],
+            "doc_id": doc[out],
+            "start": start[out].astype(np.int32),
+            "windows": count[out].astype(np.int32),
+            "anchor": anchor[out].astype(np.int32),
+            "known": known[out],
+            "bytes": binary_array(gather(spelled, begins, kept), np.append(0, np.cumsum(kept[out]))),
         }
+        # Runs of one anchor side by side, so that most equal windows meet here.
+        single = single[np.argsort(key[single], kind="stable")]
+        piece = np.cumsum(size[single]) // SLICE_BYTES
+        for some in np.split(single, np.flatnonzero(np.diff(piece)) + 1) if len(single) else ():
+            yield from _single_windows(
+                length, doc[some], start[some], count[some], gather(spelled, begins[some], size[some])
+            )
 
     return rows
 
@@ -228,7 +303,15 @@ def _repeated_runs(rows: pa.Table, length: int) -> dict[str, np.ndarray]:
     sizes = np.asarray([len(t) for t in texts.to_pylist()], np.int64)
     begins = np.cumsum(sizes) - sizes
     out = [(doc[known], start[known], start[known] + count[known])]
-    full = np.flatnonzero(sizes > 0)
+    single = np.flatnonzero(anchor == ALONE)
+    if len(single):
+        second = gather(spelled, begins[single], sizes[single]).view(np.uint64)
+        order = np.lexsort((second, key[single]))
+        single, second = single[order], second[order]
+        alike = (key[single][1:] == key[single][:-1]) & (second[1:] == second[:-1])
+        single = single[np.append(False, alike) | np.append(alike, False)]
+        out.append((doc[single], start[single], start[single] + 1))
+    full = np.flatnonzero((sizes > 0) & (anchor != ALONE))
     row = np.repeat(full, count[full])
     step = np.arange(len(row)) - np.repeat(np.cumsum(count[full]) - count[full], count[full])
     place, offset = begins[row] + step, step - anchor[row]
@@ -326,6 +409,7 @@ def cut_repeated_strings(
     text_col: str = "text",
     keep: list[str] | None = None,
     into: str = "cut",
+    crowd: int = 1000,
 ) -> DataFrame:
     """The `keep` columns (all by default) and a struct `into`: bytes, n_bytes, n_removed, n_spans.
 
@@ -333,10 +417,16 @@ def cut_repeated_strings(
     starts anywhere else, in the same text too; all copies go, judged on the input. A cut can split a
     character, so the result is binary. NULL counts as empty. Rows without an id are returned uncut
     and cut nothing. Rows that repeat an id should not occur: equal ones cut each other.
+
+    Anchors that occur more than `crowd` times are spread over the tasks. It bounds a task's memory
+    and changes no result. The list of their hashes passes through the driver: 8 bytes for each, and
+    at most one for every `crowd` places in the texts.
     """
     keep = docs.columns if keep is None else keep
     with_id = docs.where(docs[id_col].isNotNull())
-    marks = emit_rows(with_id, [id_col, text_col], MARKS, _mark(length))
+    anchors = emit_rows(with_id, [id_col, text_col], ANCHORS, _mark(length))
+    shared = stored(_shared_anchors(anchors, crowd), "shared-anchors")
+    crowded = shared.select(F.explode("crowded").alias("key")).distinct().toPandas()["key"].to_numpy(np.int64)
     spot, key = fresh_name(docs, "found_at"), fresh_name(docs, "found_in")
 
     def joined(found: DataFrame) -> DataFrame:
@@ -345,7 +435,10 @@ def cut_repeated_strings(
         return docs.join(found, docs[id_col] == found[key], "left")
 
     near = emit_rows(
-        joined(shared_positions(marks, earlier_only=False)), [id_col, text_col, spot], SURROUNDINGS, _surroundings(length)
+        joined(shared.select("doc_id", "positions")),
+        [id_col, text_col, spot],
+        SURROUNDINGS,
+        _surroundings(length, crowded.view(np.uint64)),
     )
     runs = near.repartition("key").sortWithinPartitions("key").mapInArrow(_by_whole_groups(length), RUNS)
     listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))

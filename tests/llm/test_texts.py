@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from landfall.llm.likelihood import score_texts
 from landfall.llm.near_copies import drop_near_copies, near_copy_groups, shingle_set
 from landfall.llm.passages import DIFFERENCE_COVERS, cut_repeated_passages
 from landfall.llm.repetition import measure_repetition
-from landfall.llm.substrings import cut_repeated_strings
+from landfall.llm.substrings import _mark, _surroundings, cut_repeated_strings
 from landfall.llm.tokens import SPLIT_PATTERN, decode_ids, encode_texts, rank_file_data, read_ranks
 from landfall.llm.toxicity import score_toxicity, train_toxicity
 
@@ -72,8 +73,9 @@ def test_repeated_passages(docs, texts, nothing):
     assert cut_repeated_passages(nothing).count() == 0
 
 
-def test_repeated_strings(docs, texts, nothing):
-    got, count = by_id(cut_repeated_strings(docs, length=60)), {}
+@pytest.mark.parametrize("crowd", [1000, 3, 0])
+def test_repeated_strings(docs, texts, nothing, crowd):
+    got, count = by_id(cut_repeated_strings(docs, length=60, crowd=crowd)), {}
     data = [(t or "").encode() for t in texts]
     for d in data:
         for k in range(len(d) - 59):
@@ -90,6 +92,18 @@ def test_repeated_strings(docs, texts, nothing):
     assert cut_repeated_strings(nothing).count() == 0
 
 
+def test_a_common_line_is_spread_over_tasks():
+    pick = random.Random(3)
+    noise = ["".join(pick.choices("abcdefgh", k=100)) for _ in range(600)]
+    ids, texts = pa.array(range(300)), pa.array([a + "a line that many texts hold, 50 letters or so long" + b for a, b in zip(noise, noise[300:])])
+    (marks,) = _mark(60)(ids, texts)
+    crowded = marks["key"][marks["places"] > 20].view(np.uint64)
+    places = [marks["position"][marks["doc_id"] == i] for i in range(300)]
+    rows = list(_surroundings(60, crowded)(ids, texts, pa.array(places, pa.list_(pa.int32()))))
+    _, sizes = np.unique(np.concatenate([r["key"] for r in rows]), return_counts=True)
+    assert len(crowded) and sizes.max() <= 20
+
+
 def test_near_copies(docs, texts, nothing):
     sets, root = [shingle_set(t) for t in texts], list(range(len(texts)))
     for _ in texts:
