@@ -4,7 +4,8 @@ Words are compared by a subsequence string kernel: they are alike when they shar
 order, also with gaps, so an insult with inserted or doubled letters stays close to its plain form.
 A support vector machine on Nystroem features (kernel values with landmark words) is trained on
 labelled texts. Kernel values with all landmarks are linear in a word's letter triples, so the
-trained machine folds into one table of triple weights, and every word of a text is scored.
+trained machine folds into one table of triple weights, and every word of a text is scored. So are
+words that are spelled with a mark or a space between their letters, after joining their pieces.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import types as T
 
 from landfall.llm.rows import map_rows
 from landfall.llm.svm import fit_svm, sigmoid
-from landfall.llm.words import ALPHANUMERIC_LOWER, Texts, find_words, slices
+from landfall.llm.tokens import gather
+from landfall.llm.words import ALPHANUMERIC_LOWER, SPACED, Texts, Words, find_words, slices
 from landfall.sources.tables import read_table
 
 DECAY = 0.6
@@ -80,13 +82,42 @@ def _word_margins(part: Texts, model: Model):
     return words, np.add.reduceat(total, begins) / _norms(words.ends - words.starts) + model.constant
 
 
+def _joined(part: Texts, words: Words) -> tuple[np.ndarray, Texts]:
+    """Words written in pieces, joined, and the text of each.
+
+    Pieces are joined across one and the same separator: a mark between pieces of any size, or white
+    space between three or more single letters. The latter also count without the first letter,
+    which can be a word of its own, as in "a b a d".
+    """
+    text, size = words.text_of_word(), words.ends - words.starts
+    letters = np.append(0, np.cumsum((part.data & 0xC0) != 0x80))
+    single = letters[words.ends] - letters[words.starts] == 1
+    mark = part.data[words.ends[:-1]]
+    blank = SPACED[mark] == 0
+    blank &= mark != 0
+    linked = (words.starts[1:] == words.ends[:-1] + 1) & (text[1:] == text[:-1])
+    linked &= ~blank | (single[1:] & single[:-1])
+    goes_on = linked[1:] & linked[:-1] & (mark[1:] == mark[:-1])
+    first = np.flatnonzero(linked & ~np.append(False, goes_on)[: len(linked)])
+    count = np.flatnonzero(linked & ~np.append(goes_on, False)[: len(linked)]) + 2 - first
+    spaced = blank[first]
+    later = spaced & (count > 3)
+    whole = ~spaced | (count > 2)
+    first, count = np.append(first[whole], first[later] + 1), np.append(count[whole], count[later] - 1)
+    piece = gather(np.arange(len(size)), first, count)
+    ends = np.append(0, np.cumsum(size[piece]))[np.append(0, np.cumsum(count))]
+    return text[first], Texts(0, gather(part.data, words.starts[piece], size[piece]), ends)
+
+
 def text_margins(part: Texts, model: Model) -> np.ndarray:
-    """The largest margin of any word of each text; texts without words get the constant."""
+    """The largest margin of any word of each text, also of words in pieces; without words the constant."""
     words, margins = _word_margins(part, model)
     found = np.full(len(part), float(model.constant))
     some = np.flatnonzero(np.diff(words.first))
     if len(some):
         found[some] = np.maximum.reduceat(margins, words.first[some])
+        text, joined = _joined(part, words)
+        np.maximum.at(found, text, _word_margins(joined, model)[1])
     return found
 
 

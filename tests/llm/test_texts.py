@@ -203,8 +203,14 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     learn, judge = table.where("doc_id < 300"), table.where("doc_id >= 300")
     guessed = predict_languages(judge, train_languages(learn))
     assert guessed.where("language.lang = lang").count() >= 97
-    scored = score_toxicity(judge, train_toxicity(learn))
+    model = train_toxicity(learn)
+    scored = score_toxicity(judge, model)
     assert scored.where("(toxicity.score >= 0.5) = (toxic = 1)").count() >= 97
+    insults = ["d.u.n.d.e.r.h.e.a.d", "you b l o c k h e a d", "a b l o c k h e a d!", "N-I-N-C-O-M-P-O-O-P", "block_head"]
+    harmless = ["t.h.e.o.u.g.h", "ich s c h u n g", "eau-que", "w h", "a.b c", "1.2.3"]
+    spelled = spark.createDataFrame(list(enumerate(insults + harmless)), "doc_id long, text string")
+    found = by_id(score_toxicity(spelled, model))
+    assert [t for i, t in enumerate(insults + harmless) if found[i].toxicity.score >= 0.5] == insults
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !")], "doc_id long, text string")
     assert {r.language.lang for r in predict_languages(odd, train_languages(learn)).collect()} == {"und"}
     assert score_toxicity(odd, None).where("toxicity.score = 0").count() == 3
