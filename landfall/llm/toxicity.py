@@ -185,10 +185,15 @@ def draw_labelled(labelled: DataFrame, per_class: int = 3000, seed: int = 0) ->
 
 
 def train_toxicity(
-    labelled: DataFrame, per_class: int = 3000, landmarks: int = 200, seed: int = 0
+    labelled: DataFrame, per_class: int = 3000, landmarks: int = 200, seed: int = 0, most_insults: int = 200
 ) -> Model | None:
     """Fit on (doc_id, text, toxic) rows; at most about `per_class` of each label are used.
 
+    The machine learns from words, not whole texts: at most `most_insults` words that hardly occur
+    outside toxic texts, against words of clean ones. The labels choose those words and set the final
+    threshold. Toxicity that only a phrase carries is not learnt. `landmarks` is the number of
+    harmless words that words are compared with, besides all insults.
+
     None if either label is missing.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))
@@ -201,7 +206,7 @@ def train_toxicity(
     toxic: dict[int, set[str]] = {}
     for r in sample.where("toxic = 1").join(suspects, "word").select("doc_id", "word").collect():
         toxic.setdefault(r.doc_id, set()).add(r.word)
-    insults = _insults(toxic, landmarks)
+    insults = _insults(toxic, most_insults)
     clean = per_word.where("bad <= 0.5 * n")
     common = clean.orderBy(F.desc("n"), "word").limit(1500)
     others = clean.orderBy(F.xxhash64("word"), "word").limit(2500)
