@@ -151,7 +151,8 @@ def find_benchmark_passages(
             found, [text_col], HITS, lambda texts, p=phrases: _search(p, texts), carried, names[-1]
         )
     if len(names) == 1:
-        return found.select(*keep, F.col(names[0]).alias(into))
+        leaks = F.col(names[0])
+        return found.select(*keep, leaks.withField("items", F.array_distinct(leaks["items"])).alias(into))
     spans = F.flatten(F.array(*(F.col(f"{n}.spans") for n in names)))
     items = F.array_distinct(F.flatten(F.array(*(F.col(f"{n}.items") for n in names))))
     merged = F.struct(F.col(f"{names[0]}.n_words").alias("n_words"), _merge(spans).alias("spans"), items.alias("items"))

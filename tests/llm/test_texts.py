@@ -155,6 +155,8 @@ def test_benchmark_passages(spark, docs, texts, nothing):
         assert (leaks.n_words, set(leaks["items"])) == (len(words), names)
     assert find_benchmark_passages(docs, benchmark.limit(0)).where("size(leaks.spans) > 0").count() == 0
     assert find_benchmark_passages(nothing, benchmark).count() == 0
+    twice = by_id(find_benchmark_passages(docs, benchmark.union(benchmark)))
+    assert all(sorted(twice[i].leaks["items"]) == sorted(set(got[i].leaks["items"])) for i in got)
 
 
 def test_tokens_equal_the_library_and_decode(docs, texts):
