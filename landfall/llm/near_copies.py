@@ -4,7 +4,9 @@ Signatures are circulant: one permutation scatters the shingles and a second one
 more step for each coordinate, gives all minima. Documents that agree on a band of coordinates are
 candidates, and every link is confirmed on the full shingle sets.
 
-Large groups never turn into all their pairs. Documents with equal sets are one class. Each bucket
+Large groups never turn into all their pairs. Documents with the same words in the same order, by
+SHA-256, are one class; a task settles the copies in its own batch first, so that a class of copies
+meets once per batch, not once per document. Each bucket
 first compares its members with its smallest one only. Members that this leaves in different
 components are then compared if they share one of their rarest shingles, as every linked pair must,
 and a sketch of the signature screens those pairs.
@@ -13,6 +15,7 @@ and a sketch of the signature screens those pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +34,14 @@ COORDINATES = BANDS * ROWS
 SKETCH = [f"sketch_{i}" for i in range(COORDINATES // 32)]
 #: Of the coordinates, how many two-bit residues may differ in a pair that is still compared in
 #: full. At a similarity of 0.75 a quarter of the coordinates differ and 24 residues are expected
-#: to; 50 is six standard deviations above that.
-MAX_DIFFERENT = 50
+#: to; more than 64 have a chance below 1 in 10**13.
+MAX_DIFFERENT = 64
 
 SIGNATURE = T.StructType(
     [
         T.StructField("n_shingles", T.LongType()),
-        T.StructField("set_a", T.LongType()),
-        T.StructField("set_b", T.LongType()),
+        T.StructField("digest", T.BinaryType()),
+        T.StructField("speaker", T.LongType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
         *(T.StructField(c, T.LongType()) for c in SKETCH),
     ]
@@ -78,11 +81,9 @@ def _signatures(part: Texts) -> dict[str, np.ndarray]:
     n, count = len(part), np.diff(first)
     some = np.flatnonzero(count)
     begins = first[some]
-    out = {name: np.zeros(n, np.uint64) for name in ("set_a", "set_b", *SKETCH)}
+    out = {name: np.zeros(n, np.uint64) for name in SKETCH}
     bands = np.zeros((n, BANDS), np.uint64)
     if len(some):
-        out["set_a"][some] = np.add.reduceat(mix(hashes), begins)
-        out["set_b"][some] = np.add.reduceat(mix(hashes ^ np.uint64(0x5DEECE66D)), begins)
         scattered = _permute((hashes >> np.uint64(32)).astype(np.uint32))
         for k in range(COORDINATES):
             least = np.minimum.reduceat(_permute(scattered + np.uint32(k)), begins).astype(np.uint64)
@@ -92,20 +93,37 @@ def _signatures(part: Texts) -> dict[str, np.ndarray]:
     return {"n_shingles": count, "bands": bands} | out
 
 
+def _digests(part: Texts) -> list[bytes]:
+    """SHA-256 of the words of each text, lower-cased and joined by single spaces."""
+    data, bounds = part.data.tobytes(), part.offsets.tolist()
+    words = (b" ".join(data[a:b].lower().split()) for a, b in zip(bounds, bounds[1:]))
+    return [sha256(w).digest() for w in words]
+
+
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, set size, set digest, band hashes, sketch) per row."""
+    """(doc_id, set size, digest of the words, speaker, band hashes, sketch) per row.
+
+    The speaker is the smallest id with the same words in the row's batch.
+    """
 
-    def sign(texts: pa.Array) -> dict[str, pa.Array]:
+    def sign(doc_ids: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
+        digests = [d for part in slices(texts) for d in _digests(part)]
+        speaker: dict[bytes, int] = {}
+        for digest, doc_id in zip(digests, doc_ids.to_pylist()):
+            if doc_id is not None:
+                speaker[digest] = min(doc_id, speaker.get(digest, doc_id))
         parts = [_signatures(part) for part in slices(texts)]
         found = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
         bands = found.pop("bands").view(np.int64)
         out = {name: v.view(np.int64) for name, v in found.items()}
         offsets = np.arange(len(bands) + 1, dtype=np.int32) * BANDS
         out["bands"] = pa.ListArray.from_arrays(offsets, bands.ravel())
+        out["digest"] = pa.array(digests, pa.binary())
+        out["speaker"] = pa.array([speaker.get(d) for d in digests], pa.int64())
         return out
 
     named = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    return map_rows(named, ["text"], SIGNATURE, sign, keep=["doc_id"])
+    return map_rows(named, ["doc_id", "text"], SIGNATURE, sign, keep=["doc_id"])
 
 
 def shingle_set(text: str | None) -> set[tuple[bytes, ...]]:
@@ -159,7 +177,7 @@ def _spelled(opened: DataFrame) -> DataFrame:
     return stored(map_rows(opened, ["text"], SHINGLES, spell, keep=keep), "shingles")
 
 
-def _sharing_rare_shingles(spelled: DataFrame, percent: int) -> DataFrame:
+def _sharing_rare_shingles(spelled: DataFrame, percent: int, max_different: int | None) -> DataFrame:
     """Pairs (a, b) with unlike labels (low, high) that may be linked, of documents as `_spelled` gives.
 
     Put all shingles in one order, rarest first. The first shingle that two linked sets share comes
@@ -179,10 +197,11 @@ def _sharing_rare_shingles(spelled: DataFrame, percent: int) -> DataFrame:
     enough_left = F.least(F.expr("x.size - x.before"), F.expr("y.size - y.before")) * (100 + percent) >= percent * (
         F.col("x.size") + F.col("y.size")
     )
+    alike = F.lit(True) if max_different is None else _differences("x", "y") <= max_different
     return (
         smaller.alias("x")
         .join(early.alias("y"), F.expr("x.shingle = y.shingle and x.size <= y.size and x.label <> y.label"))
-        .where(enough_left & (_differences("x", "y") <= MAX_DIFFERENT))
+        .where(enough_left & alike)
         .select(
             F.least("x.doc_id", "y.doc_id").alias("a"),
             F.greatest("x.doc_id", "y.doc_id").alias("b"),
@@ -193,31 +212,50 @@ def _sharing_rare_shingles(spelled: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _classes(filled: DataFrame) -> DataFrame:
+    """(speaker, class_id): the smallest id with the same words, for each batch's smallest one."""
+    speakers = filled.where("doc_id = speaker").select("speaker", "digest").distinct()
+    named = speakers.groupBy("digest").agg(F.min("speaker").alias("class_id"))
+    return stored(speakers.join(named, "digest"), "classes")
+
+
 def near_copy_groups(
-    docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    percent: int = 75,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_different: int | None = MAX_DIFFERENT,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row.
 
     Two documents are linked when at least `percent` of the union of their shingle sets is common;
     a component is everything reachable over links, named by its smallest id, which is the one kept.
     Empty and NULL texts have no shingles and link with nothing. Rows without an id stand alone, with
-    a NULL component, and are kept. Rows that repeat an id are one document. An empty table gives
-    an empty result. A pair at exactly 75 % is missed with a chance of about 5 in a million.
+    a NULL component, and are kept. Rows that repeat an id are one document, with the links of each
+    of its rows. An empty table gives an empty result. Sketches that differ in more than
+    `max_different` residues save a comparison in full; with None every candidate is compared.
     """
     signed = stored(signatures(docs, id_col, text_col), "signatures")
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     texts = texts.where("doc_id is not null")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
-    class_of = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
-    classes = stored(filled.join(class_of, ["set_a", "set_b"]), "classes")
-    firsts = classes.where("doc_id = class_id").dropDuplicates(["doc_id"])
+    classes = _classes(filled)
+    own = filled.select("doc_id", "speaker", "digest").join(classes, ["speaker", "digest"])
+    own = own.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("class_id").alias("other_class"))
+    own = stored(own, "class-of-document")
+    heads = classes.where("speaker = class_id").select("speaker", "digest")
+    firsts = filled.where("doc_id = speaker").join(heads, ["speaker", "digest"]).dropDuplicates(["speaker", "digest"])
 
     entries = firsts.select("doc_id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     members = stored(entries.join(buckets.where("n > 1"), "band").drop("n"), "members")
     star = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     star = star.distinct()
-    links = stored(_confirmed(star, texts, percent), "near_pairs")
+    # Rows with one id and different words tie their classes together.
+    tied = own.where("class_id < other_class").select("doc_id")
+    tied = filled.join(tied, "doc_id").select("doc_id", "speaker", "digest").join(classes, ["speaker", "digest"])
+    tied = tied.where("class_id < doc_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
+    links = stored(_confirmed(star, texts, percent).union(tied), "near_pairs")
 
     found = connected_components(links)
     labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -227,13 +265,12 @@ def near_copy_groups(
     opened = labelled.join(mixed.where("low < high").select("band"), "band").select("doc_id", "label").distinct()
     opened = opened.join(firsts.select("doc_id", *SKETCH), "doc_id").join(texts, "doc_id").dropDuplicates(["doc_id"])
     spelled = _spelled(opened)
-    cross = _sharing_rare_shingles(spelled, percent).join(star, ["a", "b"], "left_anti")
+    cross = _sharing_rare_shingles(spelled, percent, max_different).join(star, ["a", "b"], "left_anti")
     # The new links join whole components, so only the components' names are followed from here.
     merged = connected_components(_confirmed(cross, spelled, percent).select("low", "high"))
     merged = merged.select(F.col("node").alias("label"), F.col("component").alias("whole"))
     groups = (
-        classes.select("doc_id", "class_id")
-        .dropDuplicates(["doc_id"])
+        own.select("doc_id", "class_id")
         .join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
         .select("doc_id", F.coalesce("component", "class_id").alias("label"))
         .join(merged, "label", "left")
@@ -251,15 +288,16 @@ def near_copy_groups(
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near-copies, with all its columns; see `near_copy_groups`.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay.
+    Of rows that repeat an id, the one whose text has the smallest hash stays. Rows without an id
+    all stay.
     """
     key, turn = fresh_name(docs, "dropped"), fresh_name(docs, "turn")
     dropped = near_copy_groups(docs, id_col=id_col, text_col=text_col).where("not kept")
     dropped = dropped.select(F.col("doc_id").alias(key)).distinct()
-    left = docs.join(dropped, docs[id_col].cast("long") == dropped[key], "left_anti")
-    by_id = Window.partitionBy(id_col).orderBy(id_col)
-    numbered = left.withColumn(turn, F.row_number().over(by_id))
-    return numbered.where((F.col(turn) == 1) | F.col(id_col).isNull()).drop(turn)
+    left = docs.join(dropped, docs[id_col].cast("long") == dropped[key], "left_anti").where(docs[id_col].isNotNull())
+    by_id = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))
+    numbered = left.withColumn(turn, F.row_number().over(by_id)).where(F.col(turn) == 1).drop(turn)
+    return numbered.union(docs.where(docs[id_col].isNull()))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

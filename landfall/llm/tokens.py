@@ -170,6 +170,18 @@ def _chunk_bounds(part: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _same_bytes(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> bool:
+    """Whether the ranges at `begins`, one after another, spell `data`."""
+    step = 1 << 16
+    for k in range(0, len(sizes), step):
+        own = slice(k, k + step)
+        start = int(sizes[:k].sum())
+        piece = gather(data, begins[own], sizes[own])
+        if not np.array_equal(piece, data[start : start + len(piece)]):
+            return False
+    return True
+
+
 class Encoder:
     """Encodes texts with the ranks of a vocabulary."""
 
@@ -179,8 +191,10 @@ class Encoder:
         entries = list(vocabulary)
         self.slot_of = PerfectHash(keys := _hash_all(entries))
         slots = self.slot_of(keys)
-        self.slot_key, self.slot_id = np.empty_like(keys), np.empty(len(keys), "<u4")
-        self.slot_key[slots], self.slot_id[slots] = keys, list(vocabulary.values())
+        self.slot_token, self.slot_id = [b""] * len(entries), np.empty(len(keys), "<u4")
+        self.slot_id[slots] = list(vocabulary.values())
+        for slot, entry in zip(slots.tolist(), entries):
+            self.slot_token[slot] = entry
         self.chunks, self.merged = Memory(REMEMBERED), Memory(REMEMBERED)
 
     def _merge(self, tokens: list[bytes]) -> list[bytes]:
@@ -195,11 +209,9 @@ class Encoder:
         if not tokens:
             return [b""] * len(chunks)
         encoded = [t.encode() for t in tokens]
-        keys = _hash_all(encoded)
-        slots = self.slot_of(keys)
-        whole = self.slot_key[slots] == keys
+        slots = self.slot_of(_hash_all(encoded))
         packed = [i.tobytes() for i in self.slot_id[slots]]
-        misses = np.flatnonzero(~whole).tolist()
+        misses = [k for k, slot in enumerate(slots.tolist()) if self.slot_token[slot] != encoded[k]]
         for k, ids in zip(misses, self.merged.find([encoded[k] for k in misses], self._merge)):
             packed[k] = ids
         ids_of = dict(zip(tokens, packed)).__getitem__
@@ -213,7 +225,9 @@ class Encoder:
             return np.zeros(0, "<u4"), np.zeros(len(part) + 1, np.int64)
         hashes = range_hashes(prefix_hashes(BYTE_VALUES[part.data]), begins, ends)
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        data = part.data.tobytes()
+        sizes, data = ends - begins, part.data.tobytes()
+        if not _same_bytes(part.data, begins[first][which], sizes):  # two chunks share a hash
+            first = which = np.arange(len(begins))
         chunks = [data[a:b] for a, b in zip(begins[first].tolist(), ends[first].tolist())]
         ids = self.chunks.find(chunks, self._split)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

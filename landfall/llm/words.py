@@ -15,8 +15,9 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_powers: dict[str, np.ndarray] = {}
+_PRIME = np.uint64((1 << 31) - 1)
+_BASES = (1_103_515_245, 1_812_433_253)
+_powers: dict[str, list[np.ndarray]] = {}
 
 
 def _byte_map(is_word, lower: bool) -> np.ndarray:
@@ -88,14 +89,25 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
         row = end
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2**64, at least `n` of each."""
-    if len(_powers.get("up", ())) < n:
-        size = max(n, SLICE_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            _powers[name] = np.multiply.accumulate(factors)
+def _fold(x: np.ndarray) -> np.ndarray:
+    """A number below 2**33 that equals `x` modulo the prime."""
+    return (x & _PRIME) + (x >> np.uint64(31))
+
+
+def _power_tables(n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Powers of the hash bases and of their inverses, modulo the prime, at least `n` of each."""
+    if not _powers or len(_powers["up"][0]) < n:
+        size, prime = max(n, SLICE_BYTES + 1), int(_PRIME)
+        bases = {"up": _BASES, "down": [pow(b, -1, prime) for b in _BASES]}
+        for name, numbers in bases.items():
+            tables = []
+            for base in numbers:
+                powers = np.ones(1, np.uint64)
+                while len(powers) < size:  # x^0 .. x^(k-1), then the same times x^k
+                    step = np.uint64(pow(base % prime, len(powers), prime))
+                    powers = np.concatenate([powers, powers * step % _PRIME])
+                tables.append(powers)
+            _powers[name] = tables
     return _powers["up"], _powers["down"]
 
 
@@ -112,17 +124,30 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7
 
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:
-    """`p` such that `range_hashes(p, i, j)` identifies `values[i:j]`."""
+    """`p` such that `range_hashes(p, i, j)` identifies `values[i:j]`, which are evenly spread."""
     up, _ = _power_tables(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
+    sums = np.zeros((2, len(values) + 1), np.uint64)
+    for half, (row, powers) in enumerate(zip(sums, up)):
+        part = values >> np.uint64(33) if half else values & _PRIME
+        part *= powers[: len(values)]
+        np.cumsum(_fold(part), out=row[1:])
     return sums
 
 
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes (modulo 2**64) of ranges of the values behind `sums`, mixed."""
-    _, down = _power_tables(len(sums))
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """Hashes of ranges of the values behind `sums`, mixed.
+
+    Two polynomials modulo a prime below 2**31, each with its own base and its own half of the
+    values. (Modulo 2**64, a single one would have texts that collide for every base.)
+    """
+    _, down = _power_tables(sums.shape[1])
+    both = np.zeros(len(starts), np.uint64)
+    for row, powers in zip(sums, down):
+        part = _fold(_fold(row[ends] - row[starts])) * powers[starts]
+        part = _fold(_fold(part))
+        part -= _PRIME * (part >= _PRIME)
+        both = (both << np.uint64(32)) | part
+    return mix(both + (ends - starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def find_words(texts: Texts, table: np.ndarray) -> Words:
