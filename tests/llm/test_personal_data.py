@@ -112,7 +112,9 @@ def test_disguised_data_held_out_and_odd_texts(spark, prose):
     assert not got[1000].disguised and all(not got[i].plain and not got[i].disguised for i in (2000, 2001, 2002, None))
     plain = find_personal_data(docs, tagger, into="found").where("doc_id < 500").collect()
     assert all([(s.start, KINDS.index(s.kind), s.end) for s in r.found.plain] == by_pattern(r.text) for r in plain)
-    assert sum(len(r.found.disguised) for r in plain) <= 10
+    # What else is found are placed numbers that their pattern lost, by a digit before them for one.
+    placed = {i: (len(a) + 1, len(a) + 1 + len(p)) for i, (a, p, _) in enumerate(prose[:500])}
+    assert all((s.start, s.end) == placed[r.doc_id] for r in plain for s in r.found.disguised)
 
 
 def test_without_training_rows(spark):
