@@ -287,7 +287,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         return F.when(a["start"] == b["start"], place).otherwise(a["start"] - b["start"]).cast("int")
 
     plain, both = F.col("personal.plain"), F.concat("personal.plain", "personal.disguised")
-    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.col("personal.plain.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(written(plain), 256).alias("base_sha256"), written(F.array_sort(both, order)).alias("spans")
     )
