@@ -19,6 +19,7 @@ from landfall.plans import (
     analytics,
     climate,
     dimensions,
+    history,
     models,
     sketches,
     validation,
@@ -33,7 +34,7 @@ from landfall.plans.fact import (
     stage_fact,
     upsert_into,
 )
-from landfall.schemas import FACT_SCHEMA, LOOKUP_NAME_ALIASES, RACE_COLUMNS, RACES, RAW_TABLES
+from landfall.schemas import BACKFILL_TABLE, FACT_COLUMNS, FACT_SCHEMA, LOOKUP_NAME_ALIASES, RACE_COLUMNS, RACES, RAW_TABLES
 from landfall.session import scratch_path
 from landfall.sinks.parquet import write_parquet, write_partitioned
 from landfall.sources.tables import read_table, table_path
@@ -51,6 +52,16 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
     return build_fact(read_table(spark, root, "arrival_records"))
 
 
+def landed_arrivals(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The raw arrival records of all landed years: the backfill, then the current extracts."""
+    return [read_table(spark, root, name) for name in (BACKFILL_TABLE, "arrival_records")]
+
+
+def latest_arrivals(spark: SparkSession, root: str, columns: tuple[str, ...] = FACT_COLUMNS) -> DataFrame:
+    """Fact rows of all landed years, each record id in its latest version only."""
+    return history.latest_versions([build_fact(t) for t in landed_arrivals(spark, root)], columns)
+
+
 def weather(spark: SparkSession, root: str) -> DataFrame:
     """The weather dimension built from city temperatures and the country lookup."""
     return dimensions.weather_dimension(
@@ -87,6 +98,16 @@ def arrivals_fact_build(
     return read_staged_fact(spark, path)
 
 
+def arrivals_history_build(
+    spark: SparkSession, root: str, target: str | None = None
+) -> DataFrame:
+    """Build one fact over all landed years with the latest version of each record, stage it
+    partitioned by extract year and month, and read it back."""
+    path = target or scratch_path(spark, "arrivals_history")
+    stage_fact(latest_arrivals(spark, root), path)
+    return read_staged_fact(spark, path)
+
+
 def dates_dimension_build(
     spark: SparkSession, root: str, target: str | None = None
 ) -> DataFrame:
@@ -515,6 +536,40 @@ def streaming_fact_sink(
     return read_staged_fact(spark, f"{base}/fact")
 
 
+# --- several landed years ----------------------------------------------------------------------
+
+
+def travellers_present_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers in the country at the end of each day, per destination state."""
+    rows = latest_arrivals(spark, root, ("cicid", "i94addr", "arrdate", "depdate"))
+    return history.travellers_present_by_state(rows)
+
+
+def stay_survival_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """How long travellers of each visa class stay, those still here included."""
+    rows = latest_arrivals(spark, root, ("cicid", "visatype", "arrdate", "depdate"))
+    return history.stay_survival_by_visa(rows)
+
+
+def visa_class_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per visa class and extract month, compared with the year before."""
+    earlier, current = (build_fact(t) for t in landed_arrivals(spark, root))
+    return history.visa_class_trend(earlier.union(current))
+
+
+def overdue_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers without a departure whose admitted-until date has passed."""
+    return history.overdue_departures(
+        history.latest_versions(landed_arrivals(spark, root), history.OVERDUE_COLUMNS)
+    )
+
+
+def fact_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the fact between the backfill and the current extracts."""
+    earlier, current = (build_fact(t) for t in landed_arrivals(spark, root))
+    return history.change_feed(earlier, current)
+
+
 # --- approximate summaries and sampling --------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file is one SELECT over the raw tables, which are expected as views under
 their own names. A first line ``-- uses: a, b`` names shared building blocks (``fact``,
-``weather``, ``states``, ``airports``, ``dates``); their SELECTs are prepended as a WITH clause.
+``weather``, ``states``, ``airports``, ``dates``, ``all_facts``, ``history``); their SELECTs are prepended as a WITH clause.
 The statements are written for DuckDB.
 """
 
@@ -12,7 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_BLOCKS = ("fact", "weather", "states", "airports", "dates")
+_BLOCKS = ("fact", "weather", "states", "airports", "dates", "all_facts", "history")
 
 
 @cache

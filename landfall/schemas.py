@@ -19,6 +19,9 @@ RAW_TABLES = (
     "state_codes",
 )
 
+# Arrival records of earlier years, landed once as a backfill; same columns as the daily extracts.
+BACKFILL_TABLE = "earlier_arrival_records"
+
 # --- arrivals fact -------------------------------------------------------------------------
 
 # Raw numeric columns turned into whole numbers (day counts are turned into dates instead).

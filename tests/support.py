@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from landfall.schemas import RAW_TABLES
+from landfall.schemas import BACKFILL_TABLE, RAW_TABLES
 from landfall.sources.tables import table_path
 
 
@@ -54,7 +54,7 @@ def assert_same_rows(actual, expected, what: str = "") -> None:
 def duckdb_rows(root: str, sql: str):
     """Run ``sql`` in DuckDB with the raw tables of ``root`` registered as views."""
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, BACKFILL_TABLE):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
