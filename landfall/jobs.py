@@ -570,6 +570,46 @@ def fact_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return history.change_feed(earlier, current)
 
 
+# --- names, keys and conversions ---------------------------------------------------------------
+
+
+def home_season_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether travellers leave home in the warm or the cold season, per residence country."""
+    return climate.home_season_correlation(
+        fact(spark, root), read_table(spark, root, "city_temperatures"), read_table(spark, root, "country_codes")
+    )
+
+
+def country_alias_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup codes for temperature countries whose names match none exactly."""
+    return validation.country_alias_candidates(
+        read_table(spark, root, "city_temperatures"), read_table(spark, root, "country_codes")
+    )
+
+
+def weather_by_country_code(spark: SparkSession, root: str) -> DataFrame:
+    """Per country code, the weather's name for it or else the lookup's, and its temperature."""
+    return dimensions.weather_by_code(
+        read_table(spark, root, "city_temperatures"), read_table(spark, root, "country_codes")
+    )
+
+
+def warehouse_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the five warehouse tables keep their keys and links."""
+    built = fact(spark, root)
+    return validation.key_check({
+        "arrivals": built, "dates": dimensions.dates_dimension(built), "weather": weather(spark, root),
+        "states": states(spark, root), "airports": airports(spark, root),
+    })
+
+
+def fact_conversion_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Raw values of all landed years that the fact can't hold; their records are set aside."""
+    earlier, current = landed_arrivals(spark, root)
+    path = quarantine or scratch_path(spark, "conversion_quarantine")
+    return validation.conversion_report(earlier.unionByName(current), path)
+
+
 # --- approximate summaries and sampling --------------------------------------------------------
 
 

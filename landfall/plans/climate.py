@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.names import align_name
+from landfall.functions.names import align_name, recode
+from landfall.operators.aggregates import pearson
 from landfall.operators.ordering import with_global_index
 from landfall.operators.ranking import top_with_ties
-from landfall.schemas import WEATHER_NAME_ALIASES
+from landfall.schemas import LOOKUP_NAME_ALIASES, WEATHER_NAME_ALIASES
 
 SERIES = ("City", "Country", "Latitude", "Longitude")
 
@@ -140,6 +141,35 @@ def monthly_normals(temperatures: DataFrame) -> DataFrame:
     return normals.filter(complete)
 
 
+def home_season_correlation(
+    fact: DataFrame, temperatures: DataFrame, country_codes: DataFrame,
+    weather_aliases: Mapping[str, str] = WEATHER_NAME_ALIASES,
+    lookup_aliases: Mapping[str, str] = LOOKUP_NAME_ALIASES,
+) -> DataFrame:
+    """Per country of residence, how its monthly arrivals follow the temperature at home.
+
+    The twelve normals of the country (means of all readings of a calendar month) are correlated with
+    its arrivals per calendar month, 0 where there are none; positive means that people travel when
+    home is warm. NULL when either side is constant. Countries without all twelve normals are left
+    out. Arrivals are counted per code and month before anything is joined.
+    """
+    normals = temperatures.select(
+        align_name("Country", weather_aliases).alias("country"), _month().alias("month"), "AverageTemperature"
+    ).filter(F.col("month").between(1, 12)).groupBy("country", "month").agg(F.avg("AverageTemperature").alias("normal"))
+    lookup = country_codes.select(
+        F.col("Code").try_cast("int").alias("country_code"), recode("I94CTRY", lookup_aliases).alias("country")
+    )
+    counts = fact.groupBy(F.col("i94res").alias("country_code"), F.month("arrdate").alias("month")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    totals = counts.groupBy("country_code").agg(F.sum("n").alias("arrivals"))
+    months = lookup.join(totals, "country_code").join(normals.filter("normal is not null"), "country")
+    months = months.join(counts, ["country_code", "month"], "left")
+    return months.groupBy("country_code", "country", "arrivals").agg(
+        F.count(F.lit(1)).alias("months"), pearson(F.col("normal"), F.coalesce("n", F.lit(0))).alias("correlation")
+    ).filter("months = 12").drop("months")
+
+
 def _distances(centres: Sequence[Sequence[float]]) -> Column:
     """Euclidean distance from the ``_profile`` array to each centre, as an array.
 

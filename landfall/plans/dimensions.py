@@ -74,6 +74,18 @@ def weather_dimension(
     )
 
 
+def weather_by_code(temperatures: DataFrame, country_codes: DataFrame, year: int = 2013) -> DataFrame:
+    """Per country code: the name its weather is filed under, or else its lookup name unchanged, and
+    the mean temperature of ``year``."""
+    weather = weather_names(temperatures, year).select(F.col("country").alias("weather_name"), "temperature")
+    lookup = country_codes.select(
+        F.col("Code").cast("bigint").alias("country_code"), "I94CTRY", recode("I94CTRY", LOOKUP_NAME_ALIASES).alias("weather_name_sought"),
+    )
+    return lookup.join(weather, F.col("weather_name_sought") == F.col("weather_name"), "left").select(
+        "country_code", F.coalesce("weather_name", "I94CTRY").alias("country"), "temperature"
+    )
+
+
 def states_dimension(demographics: DataFrame, by_city: bool = True) -> DataFrame:
     """Roll city demographics up to one row per state code.
 

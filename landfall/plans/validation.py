@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +13,12 @@ from landfall.functions.casts import whole_number
 from landfall.functions.dates import mmddyyyy_date, sas_date, sas_date_text, yyyymmdd_date
 from landfall.functions.names import align_name, recode
 from landfall.operators.project import cast_columns
-from landfall.schemas import LOOKUP_NAME_ALIASES, WEATHER_NAME_ALIASES
+from landfall.schemas import (
+    LOOKUP_NAME_ALIASES,
+    SAS_DATE_COLUMNS,
+    WEATHER_NAME_ALIASES,
+    WHOLE_NUMBER_COLUMNS,
+)
 
 
 def arrival_numeric_casts(raw: DataFrame) -> DataFrame:
@@ -254,3 +260,93 @@ def keyed_union(parts: Sequence[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: (rule, table, column, dimension and its key for a link) checked by ``key_check``.
+KEY_RULES = (
+    ("key", "arrivals", "cicid", None), ("key", "dates", "date", None),
+    ("key", "weather", "country_code", None), ("key", "states", "state_code", None),
+    ("key", "airports", "ident", None),
+    ("link", "arrivals", "i94res", ("weather", "country_code")),
+    ("link", "arrivals", "i94cit", ("weather", "country_code")),
+    ("link", "arrivals", "i94addr", ("states", "state_code")),
+    ("link", "arrivals", "arrdate", ("dates", "date")), ("link", "arrivals", "depdate", ("dates", "date")),
+)
+
+
+def key_check(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Whether the warehouse tables keep their keys and arrivals point to rows of the dimensions.
+
+    One row per rule, ten in all. A key is violated by each NULL and each repeat beyond the first, a
+    link by each row whose value has no dimension row. Every column is reduced to its distinct values
+    with counts before anything is joined, so a value in a third of all rows is one row by then.
+    """
+    results = []
+    for rule, table, column, target in KEY_RULES:
+        values = tables[table].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        if target is None:
+            violated = F.col("n") - F.when(F.col("value").isNull(), 0).otherwise(1)
+        else:
+            dimension, key = target
+            known = tables[dimension].select(F.col(key).alias("value")).distinct().withColumn("known", F.lit(True))
+            values = values.filter("value is not null").join(known, "value", "left")
+            violated = F.when(F.col("known").isNull(), F.col("n")).otherwise(0)
+        results.append(values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("checked"), F.coalesce(F.sum(violated), F.lit(0)).alias("violations")
+        ).select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                 "checked", "violations", (F.col("violations") == 0).alias("passed")))
+    return keyed_union(results)
+
+
+def conversion_report(raw: DataFrame, quarantine_path: str) -> DataFrame:
+    """Per converted raw column, the values that the typed fact can't hold, and their records set aside.
+
+    ``filled`` counts values that are not NULL; of these ``not_a_number``, ``out_of_range`` (infinite,
+    beyond 32 bits, or days outside the years 1 to 9999) and ``truncated`` (with a fraction). Records
+    with any such value are written to ``quarantine_path`` unchanged, once per row. The counts are
+    observed on that write, so the rows are read a single time.
+    """
+    columns = (*WHOLE_NUMBER_COLUMNS, *SAS_DATE_COLUMNS)
+    measures = ("filled", "not_a_number", "out_of_range", "truncated")
+    tests, counts = [], []
+    for name in columns:
+        value = F.col(name)
+        held = sas_date(name) if name in SAS_DATE_COLUMNS else whole_number(name)
+        nan = F.isnan(value)
+        outside = ~nan & held.isNull()
+        cut = ~nan & ~outside & (value != F.floor(value))
+        flags = (value.isNotNull(), *(value.isNotNull() & t for t in (nan, outside, cut)))
+        tests += flags[1:]
+        counts += [F.count_if(flag).alias(f"{name}_{m}") for flag, m in zip(flags, measures)]
+    seen = Observation("conversions")
+    raw.observe(seen, *counts).filter(reduce(lambda a, b: a | b, tests)).write.mode("overwrite").parquet(quarantine_path)
+    rows = [(name, *(seen.get[f"{name}_{m}"] for m in measures)) for name in columns]
+    return raw.sparkSession.createDataFrame(
+        rows, "column_name string, filled bigint, not_a_number bigint, out_of_range bigint, truncated bigint"
+    )
+
+
+def country_alias_candidates(
+    temperatures: DataFrame, country_codes: DataFrame, min_score: float = 0.5
+) -> DataFrame:
+    """Lookup codes whose names share words with a temperature country that matches none exactly.
+
+    No alias is applied. Words are the distinct runs of letters and digits of the upper-cased name; the
+    score is the number of common words over the words of the name with fewer. Names meet through
+    their words, so only names with a word in common are ever compared. All candidates from
+    ``min_score`` on are kept.
+    """
+    def words(name: str) -> Column:
+        found = F.regexp_extract_all(F.upper(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+        return F.array_distinct(found)
+
+    names = temperatures.select(F.upper("Country").alias("country")).distinct()
+    unmatched = names.join(country_codes, F.col("country") == F.col("I94CTRY"), "left_anti")
+    left = unmatched.select("country", F.size(words("country")).alias("n"), F.explode(words("country")).alias("word"))
+    right = country_codes.select(
+        F.col("Code").cast("bigint").alias("country_code"), F.col("I94CTRY").alias("lookup_name"),
+        F.size(words("I94CTRY")).alias("m"), F.explode(words("I94CTRY")).alias("word"),
+    )
+    common = left.join(right, "word").groupBy("country", "country_code", "lookup_name", "n", "m").count()
+    score = F.col("count") / F.least("n", "m")
+    return common.select("country", "country_code", "lookup_name", score.alias("score")).filter(F.col("score") >= min_score)

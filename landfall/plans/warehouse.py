@@ -69,7 +69,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``; the declared schema spares reading any file."""
     try:
         spark.read.schema("any int").parquet(path)
@@ -98,7 +98,7 @@ def create_tables(spark: SparkSession, wh: Warehouse, tables: Sequence[str] = TA
             f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({ddl(schema)}) USING parquet{part} "
             f"LOCATION '{wh.location.rstrip('/')}/{name}'"
         )
-        if partitions and _exists(spark, f"{wh.location.rstrip('/')}/{name}"):
+        if partitions and path_exists(spark, f"{wh.location.rstrip('/')}/{name}"):
             spark.catalog.recoverPartitions(wh.table(name))
 
 
@@ -120,7 +120,7 @@ def describe_tables(spark: SparkSession, wh: Warehouse, tables: Sequence[str] =
     staged = {}
     for table in tables:
         path = wh.staged(table)
-        staged[table] = spark.read.parquet(path).count() if _exists(spark, path) else None
+        staged[table] = spark.read.parquet(path).count() if path_exists(spark, path) else None
     rows = []
     for table in tables:
         _, key, _ = WAREHOUSE_TABLES[table]

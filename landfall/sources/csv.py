@@ -71,6 +71,39 @@ def scan_csv(
     )
 
 
+def infer_schema(text: DataFrame) -> T.StructType:
+    """The narrowest type that all values of each text column fit: INT, BIGINT, DOUBLE, DATE or STRING.
+
+    Every value counts, wherever it stands; NULL and empty text fit any type, and a column without
+    other values is text. All columns are tested in one pass that keeps a few flags per task.
+    """
+    numbers = [("int", r"^[+-]?[0-9]+$"), ("bigint", r"^[+-]?[0-9]+$"),
+               ("double", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")]
+    tests = []
+    for k, name in enumerate(text.columns):
+        value = F.col(f"`{name}`")
+        filled = F.when(value != "", value)
+        fits = {t: filled.rlike(pattern) & filled.try_cast(t).isNotNull() for t, pattern in numbers}
+        fits["date"] = filled.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(filled, "yyyy-MM-dd").isNotNull()
+        tests += [F.bool_and(F.when(filled.isNotNull(), test)).alias(f"{t}_{k}") for t, test in fits.items()]
+    found = text.agg(*tests).first() if tests else None
+    return T.StructType([
+        T.StructField(name, T.StructType.fromDDL(
+            "v " + next((t for t in ("int", "bigint", "double", "date") if found[f"{t}_{k}"]), "string")
+        )[0].dataType)
+        for k, name in enumerate(text.columns)
+    ])
+
+
+def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False) -> DataFrame:
+    """Read a header CSV without a declared schema, with the types that all its values fit.
+
+    It reads the file twice, once to find the types; a declared schema saves that (see ``scan_csv``).
+    """
+    text = scan_csv(spark, path, sep=sep, multiline=multiline)
+    return text.select(*[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in infer_schema(text)])
+
+
 def snake_case(name: str) -> str:
     """Lower case, with spaces and hyphens as underscores (``Foreign-born`` -> ``foreign_born``)."""
     return re.sub(r"[ \-]+", "_", name.strip()).lower()
