@@ -25,18 +25,28 @@ def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short or repeat themselves, those without text included.
+
+    Rows are judged by themselves, so repeated rows stay or go together.
+    """
     quality = fresh_name(docs, "quality")
     return measure_repetition(docs, into=quality).where(acceptable(quality)).drop(quality)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-copies."""
+    """Keep one document of each group of near-copies.
+
+    Rows without text or without an id all stay; of rows that repeat an id one stays.
+    """
     return drop_near_copies(docs)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 50 words and more that a document with a smaller id has too."""
+    """Cut passages of 50 words and more that a document with a smaller id has too.
+
+    Texts without such a passage stay as they are, NULL included. Rows without an id lose nothing, and
+    rows that repeat an id don't cut each other.
+    """
     cut = fresh_name(docs, "cut")
     found = cut_repeated_passages(docs, into=cut)
     text = F.when(F.col(f"{cut}.n_removed") > 0, F.col(f"{cut}.text")).otherwise(F.col("text"))
@@ -45,7 +55,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut every passage that an evaluation benchmark holds."""
+    """Cut every passage that an evaluation benchmark holds; a missing text becomes an empty one."""
     leaks, cut = fresh_name(docs, "leaks"), fresh_name(docs, "cut")
     spans = fresh_name(docs, "spans")
     found = find_benchmark_passages(docs, read_table(spark, root, "benchmark"), into=leaks)
@@ -54,15 +64,22 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to exactly its text."""
+    """Token ids of each document instead of its text, and whether they decode to exactly that text.
+
+    Adds n_tokens, ids and round_trip, with an underscore behind a name that is taken. A missing text
+    has no ids.
+    """
     ranks = rank_file_data()
     keep = [c for c in docs.columns if c != "text"]
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = encode_texts(docs.withColumn("text_sha256", digest), ranks, keep=[*keep, "text_sha256"])
-    encoded = encoded.select(*keep, "text_sha256", "encoded.*")
-    decoded = decode_ids(encoded, ranks, "ids", keep=encoded.columns)
-    same = F.sha2("decoded.text", 256) == F.col("text_sha256")
-    return decoded.select(*keep, "n_tokens", "ids", same.alias("round_trip"))
+    digest, encoded, decoded = (fresh_name(docs, c) for c in ("text_sha256", "encoded", "decoded"))
+    n_tokens, ids, round_trip = (fresh_name(docs, c) for c in ("n_tokens", "ids", "round_trip"))
+    hashed = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+    found = encode_texts(hashed, ranks, keep=[*keep, digest], into=encoded)
+    found = found.select(
+        *keep, digest, F.col(f"{encoded}.n_tokens").alias(n_tokens), F.col(f"{encoded}.ids").alias(ids)
+    )
+    same = F.sha2(F.col(f"{decoded}.text"), 256) == F.col(digest)
+    return decode_ids(found, ranks, ids, found.columns, decoded).select(*keep, n_tokens, ids, same.alias(round_trip))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ of a notice by one), and the spans found are verified word by word.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -113,6 +114,26 @@ def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _likeness(there: list[str], wanted: list[str]) -> float:
+    """Share of a notice's words that stand in order in the stretch most like it.
+
+    The stretch is where most words lie on one diagonal, so that further words of the notice before or
+    after it don't count against it.
+    """
+    places: dict[str, list[int]] = {}
+    for place, word in enumerate(wanted):
+        places.setdefault(word, []).append(place)
+    votes = Counter(k - place for k, word in enumerate(there) for place in places.get(word, ()))
+    if not votes:
+        return 0.0
+    near = max(votes, key=lambda d: (sum(votes[d + k] for k in range(-2, 3)), -d))
+    slack = len(wanted) // 4 + 2
+    stretch = there[max(0, near - slack) : max(0, near + len(wanted) + slack)]
+    same = [m for m in SequenceMatcher(None, stretch, wanted, autojunk=False).get_matching_blocks() if m.size]
+    length = same[-1].a + same[-1].size - same[0].a if same else 1
+    return sum(m.size for m in same) / max(len(wanted), length)
+
+
 def _verify(texts: pa.Array, spans: pa.Array) -> dict[str, pa.Array]:
     counts, starts, names, labels, scores = [], [], [], [], []
     for part in slices(texts):
@@ -132,8 +153,7 @@ def _verify(texts: pa.Array, spans: pa.Array) -> dict[str, pa.Array]:
                         found.add(span["start"])
                         called.add(label)
                 else:
-                    same = SequenceMatcher(None, there, wanted, autojunk=False).get_matching_blocks()
-                    alike = sum(m.size for m in same) / max(len(wanted), len(there))
+                    alike = _likeness(there, wanted)
                 if alike >= 0.7:
                     seen.add(label)
                     best = max(best, alike)

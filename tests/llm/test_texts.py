@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from landfall.llm.contamination import find_benchmark_passages
 from landfall.llm.languages import predict_languages, train_languages
+from landfall.llm.lattice import Pieces, word_scores
 from landfall.llm.licenses import find_licenses
 from landfall.llm.likelihood import score_texts
 from landfall.llm.near_copies import drop_near_copies, near_copy_groups, shingle_set
 from landfall.llm.passages import DIFFERENCE_COVERS, cut_repeated_passages
-from landfall.llm.repetition import measure_repetition
+from landfall.llm.repetition import acceptable, measure_repetition, too_short_or_repetitive
 from landfall.llm.substrings import _mark, _surroundings, cut_repeated_strings
 from landfall.llm.tokens import SPLIT_PATTERN, decode_ids, encode_texts, rank_file_data, read_ranks
 from landfall.llm.toxicity import score_toxicity, train_toxicity
@@ -129,6 +131,16 @@ def test_repetition(docs, texts, nothing):
                 break
             longest = length
         assert (got[i].measured.n_words, got[i].measured.longest_repeat) == (n, longest), i
+        grams = [tuple(words[k : k + 3]) for k in range(n - 2)]
+        again = {k + j for k, g in enumerate(grams) if grams.count(g) > 1 for j in range(3)}
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        counts = (sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(again))
+        quality = got[i].measured
+        assert (quality.word_chars, quality.n_symbols, quality.n_dup_lines, quality.n_repeat_words) == counts, i
+    verdicts = measure_repetition(docs, keep=["doc_id"]).select("doc_id", too_short_or_repetitive("quality").alias("failed"), acceptable("quality").alias("kept"))
+    for i, row in by_id(verdicts).items():
+        quality = got[i].measured
+        assert row.failed == (quality.n_words < 50 or 2 * quality.n_repeat_words > quality.n_words) and not (row.failed and row.kept)
     assert measure_repetition(nothing, into="measured").count() == 0
 
 
@@ -175,14 +187,60 @@ def test_license_names_and_notices(spark):
         (2, "Permission is hereby granted, free of charge, to any one person getting a copy of this software"),
         (3, "apache"),
         (4, None),
+        (5, "You may not use this file except in compliance with the License." + " the license" * 40),
+        (6, "the license " * 40 + "you may not use this file, except in full compliance with the license"),
+        (7, "the license " * 60),
     ]
     got = by_id(find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
     assert (got[1].license.name_starts, got[1].license.names) == ([3, 7, 9], ["apache", "mit"])
     assert (got[2].license.name_starts, got[2].license.labels) == ([], ["mit"])
+    assert got[5].license.labels == got[6].license.labels == ["apache"] and got[7].license.labels == []
     assert got[3].license.labels == [] == got[4].license.labels and got[4].license.n_words == 0
 
 
-def test_likelihood_prefers_known_text(spark, docs):
+def test_license_names_equal_a_plain_search(spark):
+    pick = random.Random(4)
+    parts = ["gnu general public license", "Apache License", "cc-by", "CC BY", "mit", "license", "apache", "é", ".", "GNU"]
+    rows = [(i, " ".join(pick.choices(parts, k=pick.randrange(12)))) for i in range(200)]
+    names = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    got = by_id(find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        found = {(k, label) for name, label in names.items() for k in range(len(words)) if words[k : k + len(name.split())] == name.split()}
+        license = got[i].license
+        assert (license.n_words, license.name_starts) == (len(words), sorted(k for k, _ in found)), text
+        assert license.names == sorted({label for _, label in found}) and {*license.names} <= {*license.labels}
+
+
+def test_lattice_sums_all_segmentations():
+    vocabulary = {b"a": 0, b"b": 1, b"ab": 2, b"ba": 3, b"aba": 4}
+    log_p = np.log([0.3, 0.2, 0.25, 0.15, 0.1])
+
+    def plain(word):
+        return 1.0 if not word else sum(
+            np.exp(log_p[n]) * plain(word[len(p) :]) for p, n in vocabulary.items() if word.startswith(p)
+        )
+
+    words = [b"a", b"ab", b"abab", b"bbabaab", b"abaabaaba"]
+    bounds = np.append(0, np.cumsum([len(w) for w in words]))
+    total, _ = word_scores(Pieces(vocabulary), log_p, np.frombuffer(b"".join(words), np.uint8), bounds)
+    assert np.exp(total) == pytest.approx([plain(w) for w in words])
+
+
+def test_base_scores_count_whole_tokens(docs, texts):
+    got = by_id(score_texts(docs, F.col("doc_id") % 5 == 1, rank_file_data()))
+    cut = lambda t: [w.lower() for w in (t or "").encode().split()] + [None]
+    count = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in cut(t))
+    total = sum(count.values())
+    for i, text in enumerate(texts):
+        words = cut(text)
+        base = sum(np.log10((count[w] + 0.5) / (total + 0.5 * (len(count) + 1))) for w in words)
+        row = got[i]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(count[w] > 0 for w in words), total)
+        assert row.base_score == pytest.approx(base)
+
+
+def test_likelihood_of_odd_texts(spark, docs):
     scored = by_id(score_texts(docs, F.col("doc_id") % 5 == 1, rank_file_data()))
     assert len(scored) == docs.count()
     assert all(r.score < 0 and r.base_score < 0 for r in scored.values())
