@@ -1,6 +1,6 @@
 """Words of many texts at once: byte ranges and 64-bit hashes, computed on whole Arrow buffers.
 
-A task gets its rows as Arrow batches. `slices` cuts a batch into runs of rows of about a megabyte,
+A task gets its rows as Arrow batches. `slices` cuts a batch into runs of rows of about half a megabyte,
 and `find_words` lists the words of one run without a Python loop over texts or words. Memory is
 about 60 bytes per byte of the run; a single text longer than a run is a run of its own.
 """
@@ -8,16 +8,16 @@ about 60 bytes per byte of the run; a single text longer than a run is a run of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _PRIME = np.uint64((1 << 31) - 1)
 _BASES = (1_103_515_245, 1_812_433_253)
-_powers: dict[str, list[np.ndarray]] = {}
 
 
 def _byte_map(is_word, lower: bool) -> np.ndarray:
@@ -94,21 +94,17 @@ def _fold(x: np.ndarray) -> np.ndarray:
     return (x & _PRIME) + (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Powers of the hash bases and of their inverses, modulo the prime, at least `n` of each."""
-    if not _powers or len(_powers["up"][0]) < n:
-        size, prime = max(n, SLICE_BYTES + 1), int(_PRIME)
-        bases = {"up": _BASES, "down": [pow(b, -1, prime) for b in _BASES]}
-        for name, numbers in bases.items():
-            tables = []
-            for base in numbers:
-                powers = np.ones(1, np.uint64)
-                while len(powers) < size:  # x^0 .. x^(k-1), then the same times x^k
-                    step = np.uint64(pow(base % prime, len(powers), prime))
-                    powers = np.concatenate([powers, powers * step % _PRIME])
-                tables.append(powers)
-            _powers[name] = tables
-    return _powers["up"], _powers["down"]
+@cache
+def _powers() -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Powers of the hash bases and of their inverses, modulo the prime, from 0 to `SLICE_BYTES` - 1."""
+    tables = []
+    for base in (*_BASES, *(pow(b, -1, int(_PRIME)) for b in _BASES)):
+        powers = np.ones(1, np.uint64)
+        while len(powers) < SLICE_BYTES:  # x^0 .. x^(k-1), then the same times x^k
+            step = np.uint64(pow(base, len(powers), int(_PRIME)))
+            powers = np.concatenate([powers, powers * step % _PRIME])
+        tables.append(powers.astype(np.uint32))
+    return tables[:2], tables[2:]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -125,12 +121,18 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:
     """`p` such that `range_hashes(p, i, j)` identifies `values[i:j]`, which are evenly spread."""
-    up, _ = _power_tables(len(values) + 1)
+    up, _ = _powers()
     sums = np.zeros((2, len(values) + 1), np.uint64)
-    for half, (row, powers) in enumerate(zip(sums, up)):
-        part = values >> np.uint64(33) if half else values & _PRIME
-        part *= powers[: len(values)]
-        np.cumsum(_fold(part), out=row[1:])
+    for half, (row, powers, base) in enumerate(zip(sums, up, _BASES)):
+        for k in range(0, len(values), SLICE_BYTES):  # a long text takes no longer tables
+            part = values[k : k + SLICE_BYTES]
+            part = part >> np.uint64(33) if half else part & _PRIME
+            part *= powers[: len(part)]
+            if k:
+                part = _fold(_fold(part)) * np.uint64(pow(base, k, int(_PRIME)))
+            own = row[k + 1 : k + 1 + len(part)]
+            np.cumsum(_fold(part), out=own)
+            own += row[k]
     return sums
 
 
@@ -140,10 +142,14 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     Two polynomials modulo a prime below 2**31, each with its own base and its own half of the
     values. (Modulo 2**64, a single one would have texts that collide for every base.)
     """
-    _, down = _power_tables(sums.shape[1])
+    _, down = _powers()
     both = np.zeros(len(starts), np.uint64)
-    for row, powers in zip(sums, down):
-        part = _fold(_fold(row[ends] - row[starts])) * powers[starts]
+    for row, powers, base in zip(sums, down, _BASES):
+        part = _fold(_fold(row[ends] - row[starts])) * powers[starts % SLICE_BYTES]
+        if len(row) > SLICE_BYTES:
+            further = range(0, len(row), SLICE_BYTES)
+            scale = np.array([pow(base, -k, int(_PRIME)) for k in further], np.uint64)
+            part = _fold(_fold(part)) * scale[starts // SLICE_BYTES]
         part = _fold(_fold(part))
         part -= _PRIME * (part >= _PRIME)
         both = (both << np.uint64(32)) | part
