@@ -15,7 +15,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from landfall.sources.tables import read_table
 
 ROUNDS = 3
 BLOCK_ROWS = 60_000
+#: Blocks whose rows of one word meet in a task.
+SHARE_BLOCKS = 16
 
 OCCURRENCES = T.StructType(
     [
@@ -125,6 +127,21 @@ def _fit_pieces(counts: DataFrame, rank_data: bytes, n_texts: int, rounds: int)
     return log_p, end
 
 
+def _with_totals(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of each block with their words' totals in all blocks, and (word, total).
+
+    A common word has a row in every block, with all its places. These rows are dealt to as many
+    shares as it takes for a share to hold about `SHARE_BLOCKS` of them; a word's total goes to the
+    shares that have the word.
+    """
+    blocks = found.where(F.col("word").startswith(F.lit(b" "))).count()
+    share = F.pmod(F.xxhash64("block"), F.lit(max(1, blocks // SHARE_BLOCKS))).alias("share")
+    counts = found.groupBy("word").agg(F.sum("train").alias("total"), F.collect_set(share).alias("shares"))
+    counts = stored(counts, "word-counts")
+    totals = counts.select("word", "total", F.explode("shares").alias("share"))
+    return found.select("*", share).join(totals, ["word", "share"]).drop("share", "train"), counts.drop("shares")
+
+
 def _text_scores(table: pa.Table) -> pa.Table:
     """Sum up one block of documents."""
     own = np.asarray(table["about"])
@@ -168,14 +185,8 @@ def score_texts(
     )
     n_texts = named.where("not held_out").count()
     found = emit_rows(named, ["doc_id", "held_out", "text"], OCCURRENCES, _occurrences())
-    by_word = Window.partitionBy("word")
-    counted = stored(
-        found.withColumn("total", F.sum("train").over(by_word))
-        .withColumn("first", F.col("block") == F.min("block").over(by_word))
-        .drop("train"),
-        "word-counts",
-    )
-    known = counted.where("first and total > 0")
+    counted, counts = _with_totals(stored(found, "words"))
+    known = counts.where("total > 0")
     n_words, n_distinct = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
     log_p, end = _fit_pieces(known, rank_data, n_texts, rounds)
