@@ -2,23 +2,29 @@
 
 Words are compared by a subsequence string kernel: they are alike when they share letter triples in
 order, also with gaps, so an insult with inserted or doubled letters stays close to its plain form.
-A support vector machine on Nystroem features (kernel values with landmark words) is trained on
-labelled texts. Kernel values with all landmarks are linear in a word's letter triples, so the
-trained machine folds into one table of triple weights, and every word of a text is scored. So are
-words that are spelled with a mark or a space between their letters, after joining their pieces.
+A support vector machine on Nystroem features (kernel values with landmarks) is trained on labelled
+texts. A label says that a text is toxic, not where. So a first machine learns from whole texts; it
+points at the worst word of each text, and the next machines learn from those words. Every text is
+judged by a machine that did not learn from it, so that chance words don't confirm themselves.
+
+Kernel values with all landmarks are linear in a word's letter triples, so the trained machine folds
+into one table of triple weights, and every word of a text is scored. So are words that are spelled
+with a mark or a space between their letters, after joining their pieces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.llm.rows import map_rows
+from landfall.llm.rows import emit_rows, map_rows
 from landfall.llm.svm import fit_svm, sigmoid
 from landfall.llm.tokens import gather
 from landfall.llm.words import ALPHANUMERIC_LOWER, SPACED, Texts, Words, find_words, slices
@@ -30,11 +36,23 @@ TRIPLES = [(i, j) for j in range(2, 6) for i in range(1, j)]
 BUCKETS = 1 << 14
 #: How fast the score rises around the decision margin.
 SLOPE = 6.0
-#: How often the harmless words that look most like insults are added to the training words.
-HARD_ROUNDS = 2
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Parts of the labelled texts; each is judged by a machine that learnt from the others.
+FOLDS = 3
+#: How many of its worst words each labelled text puts forward.
+PUT_FORWARD = 6
+#: Words are learnt from if they have so many bytes; all are scored.
+LEARNT_BYTES = (3, 64)
 
 SCORED = T.StructType([T.StructField("score", T.DoubleType())])
+SEEN = T.StructType([T.StructField("seen", T.BinaryType())])
+WORST = T.StructType(
+    [
+        T.StructField("text_hash", T.LongType()),
+        T.StructField("toxic", T.BooleanType()),
+        T.StructField("word", T.BinaryType()),
+        T.StructField("margin", T.DoubleType()),
+    ]
+)
 
 
 class Model(NamedTuple):
@@ -121,10 +139,44 @@ def text_margins(part: Texts, model: Model) -> np.ndarray:
     return found
 
 
-def _vectors(words: list[str]) -> np.ndarray:
+def _worst_words(part: Texts, model: Model, most: int) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """The `most` different words with the largest margins of each text: text, word and margin."""
+    words, margins = _word_margins(part, model)
+    if not len(margins):
+        return np.zeros(0, int), [], margins
+    text, joined = _joined(part, words)
+    more, more_margins = _word_margins(joined, model)
+    data = ALPHANUMERIC_LOWER[np.concatenate([part.data, joined.data])]
+    starts = np.append(words.starts, more.starts + len(part.data))
+    ends = np.append(words.ends, more.ends + len(part.data))
+    found = pd.DataFrame({"text": np.append(words.text_of_word(), text), "hash": np.append(words.hashes, more.hashes)})
+    found["margin"] = np.append(margins, more_margins)
+    shortest, longest = LEARNT_BYTES
+    found = found[(ends - starts >= shortest) & (ends - starts <= longest)].drop_duplicates(["text", "hash"])
+    found = found.sort_values(["text", "margin", "hash"], ascending=[True, False, True]).groupby("text").head(most)
+    spelled = [data[starts[i] : ends[i]].tobytes() for i in found.index]
+    return found["text"].to_numpy(), spelled, found["margin"].to_numpy()
+
+
+def _seen_triples(part: Texts) -> list[bytes]:
+    """For each text, one bit per bucket: whether any of its words has such a triple."""
+    rows = []
+    for k in range(0, len(part), 64):
+        offsets = part.offsets[k : k + 65]
+        some = Texts(k, part.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+        words, _, kinds = _triples(some)
+        text = np.repeat(words.text_of_word(), words.ends - words.starts + 2)
+        seen = np.zeros((len(some), BUCKETS), bool)
+        for bucket, inside, _ in kinds:
+            seen[text[inside], bucket[inside]] = True
+        rows += [row.tobytes() for row in np.packbits(seen, axis=1)]
+    return rows
+
+
+def _vectors(words: list[bytes]) -> np.ndarray:
     """Normalised triple vectors: their products are the kernel values."""
     rows = np.zeros((len(words), BUCKETS), np.float32)
-    (part,) = slices(pa.array(words, pa.string()), 1 << 40)
+    (part,) = slices(pa.array(words, pa.binary()), 1 << 40)
     _, begins, kinds = _triples(part)
     sizes = np.diff(part.offsets)
     row = np.repeat(np.arange(len(words)), sizes + 2)
@@ -133,20 +185,6 @@ def _vectors(words: list[str]) -> np.ndarray:
     return rows / _norms(sizes)[:, None].astype(np.float32)
 
 
-def _insults(toxic: dict[int, set[str]], most: int) -> list[str]:
-    """The words that speak most for toxic texts, among words seen in hardly any other text.
-
-    Each text has one vote, split among its suspicious words. Copies of one toxic text share all
-    their rare words, so each of those gets next to nothing, while insults recur in unlike texts.
-    """
-    votes: dict[str, float] = {}
-    for words in toxic.values():
-        for word in words:
-            votes[word] = votes.get(word, 0) + 1 / len(words)
-    chosen = sorted(votes, key=lambda w: (-votes[w], w))[:most]
-    return [w for w in chosen if votes[w] >= 0.3]
-
-
 def _threshold(margins: np.ndarray, toxic: np.ndarray) -> float:
     """The margin that separates both labels with the fewest errors, each label counting alike."""
     order = np.argsort(margins, kind="stable")
@@ -160,19 +198,62 @@ def _threshold(margins: np.ndarray, toxic: np.ndarray) -> float:
     return float(padded[k] + padded[k + 1]) / 2
 
 
-def _fit_words(insults: list[str], harmless: list[str], landmarks: int, more: list[str] = []) -> Model:
-    """Fit the machine on words; all insults, some harmless words and `more` are landmarks."""
-    words = insults + harmless
-    marks = _vectors(insults + harmless[:: max(1, len(harmless) // landmarks)] + more)
-    # Nystroem features: kernel values with the landmarks, whitened by the landmarks' own kernel.
+def _evenly(rows: list, most: int) -> list:
+    return rows[:: max(1, -(-len(rows) // most))]
+
+
+def _nystroem(marks: np.ndarray, blocks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all rows, and the table that turns weights of features into weights of triples.
+
+    Features are kernel values with the landmarks, whitened by the landmarks' own kernel.
+    """
     values, axes = np.linalg.eigh((marks @ marks.T).astype(float))
     whiten = (axes / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
-    # A few hundred words at a time: their triple vectors are long.
-    features = np.concatenate(
-        [_vectors(words[k : k + 500]) @ marks.T @ whiten for k in range(0, len(words), 500)]
-    )
-    weights = fit_svm(features, np.arange(len(words)) < len(insults), steps=1000)
-    return Model((marks.T @ (whiten @ weights[:-1])).astype(np.float32), float(weights[-1]), SLOPE, 0.0)
+    return np.concatenate([block @ marks.T @ whiten for block in blocks]), marks.T @ whiten
+
+
+def _fit_texts(seen: np.ndarray, toxic: np.ndarray, fold: np.ndarray, landmarks: int) -> list[Model]:
+    """For each fold, a machine trained on the whole texts of the others; rare triples count more."""
+
+    def bits(rows: np.ndarray) -> Iterator[np.ndarray]:
+        for k in range(0, len(rows), 500):  # a few hundred texts at a time: the rows are long
+            yield np.unpackbits(rows[k : k + 500], axis=1).astype(np.float32)
+
+    texts_with = sum(block.sum(0) for block in bits(seen))
+    rarity = np.log((1 + len(seen)) / (1 + texts_with)).astype(np.float32)
+
+    def weighted(rows: np.ndarray) -> Iterator[np.ndarray]:
+        for block in bits(rows):
+            block *= rarity
+            yield block / np.maximum(1e-6, np.linalg.norm(block, axis=1, keepdims=True))
+
+    chosen = [i for label in (True, False) for i in _evenly(np.flatnonzero(toxic == label).tolist(), landmarks)]
+    features, unfold = _nystroem(np.concatenate(list(weighted(seen[chosen]))), weighted(seen))
+    machines = []
+    for k in range(FOLDS):
+        weights = fit_svm(features[fold != k], toxic[fold != k])
+        machines.append(Model(rarity * (unfold @ weights[:-1]), 0.0, SLOPE, 0.0))
+    return machines
+
+
+def _fit_words(worst: pd.DataFrame, landmarks: int, confirmed: bool) -> Model:
+    """A machine that tells the worst word of each toxic text from those of clean texts.
+
+    What clean texts put forward as well is harmless. With `confirmed`, toxic texts whose worst word
+    looks harmless are left out, if others remain: their label may be wrong, or rest on something else.
+    """
+    toxic = worst[worst["toxic"] & ~worst["word"].isin(worst["word"][~worst["toxic"]])]
+    toxic = toxic.sort_values(["margin", "word"], ascending=[False, True]).drop_duplicates("text_hash")
+    if confirmed and (toxic["margin"] > 0).any():
+        toxic = toxic[toxic["margin"] > 0]
+    insults, harmless = sorted(toxic["word"]), sorted(set(worst["word"][~worst["toxic"]]))
+    if not insults or not harmless:
+        return Model(np.zeros(BUCKETS, np.float32), 0.0, SLOPE, 0.0)
+    marks = _vectors(_evenly(sorted(set(insults)), landmarks) + _evenly(harmless, landmarks))
+    words = insults + harmless
+    features, unfold = _nystroem(marks, (_vectors(words[k : k + 500]) for k in range(0, len(words), 500)))
+    weights = fit_svm(features, np.arange(len(words)) < len(insults), steps=300)
+    return Model(unfold @ weights[:-1], float(weights[-1]), SLOPE, 0.0)
 
 
 def draw_labelled(labelled: DataFrame, per_class: int = 3000, seed: int = 0) -> DataFrame:
@@ -184,48 +265,59 @@ def draw_labelled(labelled: DataFrame, per_class: int = 3000, seed: int = 0) ->
     return labelled.where(draw < F.when(F.col("toxic") == 1, toxic).otherwise(clean))
 
 
+def _worst_of(texts: DataFrame, machines: list[Model]) -> pd.DataFrame:
+    """The worst words of labelled texts, each text judged by the machine of its fold."""
+
+    def worst(toxic: pa.Array, text_hash: pa.Array, texts: pa.Array) -> Iterator[dict[str, np.ndarray]]:
+        toxic, text_hash = np.asarray(toxic) == 1, np.asarray(text_hash)
+        for k, machine in enumerate(machines):
+            own = np.flatnonzero(text_hash % FOLDS == k)
+            for part in slices(texts.take(pa.array(own))):
+                text, words, margins = _worst_words(part, machine, PUT_FORWARD)
+                row = own[part.first_row + text]
+                yield {"text_hash": text_hash[row], "toxic": toxic[row], "word": words, "margin": margins}
+
+    found = emit_rows(texts, ["toxic", "text_hash", "text"], WORST, worst).toPandas()
+    return found.assign(word=found["word"].map(bytes), toxic=found["toxic"].astype(bool))
+
+
 def train_toxicity(
-    labelled: DataFrame, per_class: int = 3000, landmarks: int = 200, seed: int = 0, most_insults: int = 200
+    labelled: DataFrame, per_class: int = 3000, landmarks: int = 300, seed: int = 0, rounds: int = 2
 ) -> Model | None:
     """Fit on (doc_id, text, toxic) rows; at most about `per_class` of each label are used.
 
-    The machine learns from words, not whole texts: at most `most_insults` words that hardly occur
-    outside toxic texts, against words of clean ones. The labels choose those words and set the final
-    threshold. Toxicity that only a phrase carries is not learnt. `landmarks` is the number of
-    harmless words that words are compared with, besides all insults.
-
-    None if either label is missing.
+    `landmarks` is the number of texts, and later of words, of each label that others are compared
+    with. The worst word of each text is chosen `rounds` times, by ever better machines. NULL texts
+    are left out. None if no text of either label has a word.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))
     texts = draw_labelled(labelled.where("text is not null"), per_class, seed)
-    texts = texts.select("doc_id", "toxic", "text").cache()
-    sample = texts.select("doc_id", "toxic", F.explode(words).alias("word"))
-    sample = sample.where(F.length("word") >= 3)
-    per_word = sample.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).cache()
-    suspects = per_word.where("bad >= 3 and bad >= 0.95 * n").select("word")
-    toxic: dict[int, set[str]] = {}
-    for r in sample.where("toxic = 1").join(suspects, "word").select("doc_id", "word").collect():
-        toxic.setdefault(r.doc_id, set()).add(r.word)
-    insults = _insults(toxic, most_insults)
-    clean = per_word.where("bad <= 0.5 * n")
-    common = clean.orderBy(F.desc("n"), "word").limit(1500)
-    others = clean.orderBy(F.xxhash64("word"), "word").limit(2500)
-    harmless = sorted({r.word for r in common.union(others).select("word").collect()})
-    if not insults or not harmless:
+    texts = texts.select("toxic", F.xxhash64("text").alias("text_hash"), "text").cache()
+
+    def seen(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"seen": pa.array([row for part in slices(texts) for row in _seen_triples(part)], pa.binary())}
+
+    rows = map_rows(texts, ["text"], SEEN, seen, keep=["toxic", "text_hash"]).toPandas()
+    rows = rows.assign(seen=rows["seen"].map(bytes)).sort_values(["seen", "toxic"])
+    toxic = rows["toxic"].to_numpy() == 1
+    if toxic.all() or not toxic.any():
+        texts.unpersist()
         return None
-    model = _fit_words(insults, harmless, landmarks)
+    bits = np.frombuffer(b"".join(rows["seen"]), np.uint8).reshape(len(rows), -1)
+    machines = _fit_texts(bits, toxic, rows["text_hash"].to_numpy() % FOLDS, landmarks)
+    worst = _worst_of(texts, machines)
+    for k in range(1, rounds):
+        machines = [_fit_words(worst[worst["text_hash"] % FOLDS != f], landmarks, k > 1) for f in range(FOLDS)]
+        # Words of clean texts stay harmless; those of toxic texts are chosen anew.
+        worst = pd.concat([worst[~worst["toxic"]], _worst_of(texts, machines)])
+    model = _fit_words(worst, landmarks, rounds > 1)
 
     def margins(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"score": np.concatenate([text_margins(part, model) for part in slices(texts)])}
 
-    for _ in range(HARD_ROUNDS):
-        scored = map_rows(clean, ["word"], SCORED, margins, keep=["word"])
-        hard = scored.orderBy(F.desc("score"), "word").limit(1500).collect()
-        harmless = sorted({r.word for r in hard} | set(harmless))
-        model = _fit_words(insults, harmless, landmarks, [r.word for r in hard[:landmarks]])
     found = map_rows(texts, ["text"], SCORED, margins, keep=["toxic"]).toPandas()
-    per_word.unpersist()
     texts.unpersist()
+    if not model.triples.any():
+        return None
     return model._replace(offset=_threshold(found["score"].to_numpy(), found["toxic"].to_numpy() == 1))
 
 

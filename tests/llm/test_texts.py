@@ -266,7 +266,8 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     model = train_toxicity(learn)
     scored = score_toxicity(judge, model)
     assert scored.where("(toxicity.score >= 0.5) = (toxic = 1)").count() >= 97
-    assert train_toxicity(learn, most_insults=0) is None and train_toxicity(learn, landmarks=1, most_insults=3)
+    assert train_toxicity(learn.where("toxic = 0")) is None and train_toxicity(learn.where("doc_id < 0")) is None
+    assert train_toxicity(learn.withColumn("text", F.lit(" . "))) is None
     insults = ["d.u.n.d.e.r.h.e.a.d", "you b l o c k h e a d", "a b l o c k h e a d!", "N-I-N-C-O-M-P-O-O-P", "block_head"]
     harmless = ["t.h.e.o.u.g.h", "ich s c h u n g", "eau-que", "w h", "a.b c", "1.2.3"]
     spelled = spark.createDataFrame(list(enumerate(insults + harmless)), "doc_id long, text string")
