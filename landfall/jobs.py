@@ -21,6 +21,7 @@ from landfall.plans import (
     dimensions,
     history,
     models,
+    publishing,
     sketches,
     validation,
     warehouse,
@@ -557,6 +558,17 @@ def visa_class_trend(spark: SparkSession, root: str) -> DataFrame:
     return history.visa_class_trend(earlier.union(current))
 
 
+def arrivals_anonymised_release(spark: SparkSession, root: str) -> DataFrame:
+    """Traveller counts by traits that at least ten records share, in as much detail as that allows."""
+    records = fact(spark, root).select("cicid", "i94yr", "i94mon", "i94res", "i94addr", "gender", "i94bir")
+    return publishing.anonymised_release(records.dropDuplicates(["cicid"]))
+
+
+def arrival_counts_completed(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per month so far, and their likely number once late records are in."""
+    return publishing.completed_counts(*(build_fact(t) for t in landed_arrivals(spark, root)))
+
+
 def overdue_departures(spark: SparkSession, root: str) -> DataFrame:
     """Travellers without a departure whose admitted-until date has passed."""
     return history.overdue_departures(
