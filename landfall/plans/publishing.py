@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +15,32 @@ def anonymised_release(facts: DataFrame, k: int = 10) -> DataFrame:
     Groups that are too small at one level of detail are joined at the next: ages by tens, then
     without the destination state, then also without gender and age. Who is still in a small
     group after that is not released. ``facts`` has one row per record. Only the first level
-    counts travellers; the others add up its groups.
+    counts travellers; the others add up its groups, and carry along those already released.
+
+    Records are dealt out before they are counted, so that no task holds its groups beside what
+    made the records. The groups are dealt out by what all levels but the last show, which leaves
+    few together, however many travellers there are. Both use as many tasks as the session's
+    shuffles, also where Spark would join small ones.
     """
     nothing = F.lit(None)
     coarser: list[dict[str, Column]] = [
-        {"age": (F.floor(F.col("age") / 10) * 10).try_cast("int")},
+        {"age": F.col("decade")},
         {"i94addr": nothing.cast("string")},
-        {"gender": nothing.cast("string"), "age": nothing.cast("int")},
-    ]
-    groups = facts.withColumnRenamed("i94bir", "age").groupBy(*TRAITS).agg(F.count("*").alias("travellers"))
-    released = [groups]
-    for change in coarser:
-        left = groups.where(F.col("travellers") < k).withColumns(change)
-        groups = left.groupBy(*TRAITS).agg(F.sum("travellers").alias("travellers"))
-        released.append(groups)
-    levels = [
-        groups.where(F.col("travellers") >= k).select(F.lit(level).alias("level"), *TRAITS, "travellers")
-        for level, groups in enumerate(released)
+        {"gender": nothing.cast("string"), "age": nothing.cast("int"), "decade": nothing.cast("int")},
     ]
-    return reduce(DataFrame.union, levels)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    enough = F.col("travellers") >= k
+    dealt = facts.repartition(tasks, *facts.columns).withColumnRenamed("i94bir", "age")
+    groups = dealt.groupBy(*TRAITS).agg(F.count("*").alias("travellers"))
+    decade = (F.floor(F.col("age") / 10) * 10).try_cast("int")
+    groups = groups.withColumns({"level": F.when(enough, 0), "decade": decade})
+    groups = groups.repartition(tasks, "i94yr", "i94mon", "i94res", "gender", "decade")
+    for level, change in enumerate(coarser, 1):
+        shown = {trait: F.when(F.col("level").isNull(), to).otherwise(F.col(trait)) for trait, to in change.items()}
+        groups = groups.withColumns(shown).groupBy("level", "decade", *TRAITS)
+        groups = groups.agg(F.sum("travellers").alias("travellers"))
+        groups = groups.withColumn("level", F.coalesce("level", F.when(enough, level)))
+    return groups.where("level is not null").select("level", *TRAITS, "travellers")
 
 
 def completed_counts(backfill: DataFrame, current: DataFrame) -> DataFrame:

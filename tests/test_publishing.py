@@ -60,3 +60,13 @@ def test_release_joins_small_groups_and_withholds_the_rest(spark):
     table = spark.createDataFrame(rows, "i94yr int, i94mon int, i94res int, i94addr string, gender string, i94bir int")
     got = {tuple(r) for r in publishing.anonymised_release(table, 3).collect()}
     assert got == {(0, 2016, 1, 5, "NY", "F", 31, 3), (2, 2016, 1, 5, None, "F", 30, 3), (3, 2016, 1, 5, None, None, None, 3)}
+
+
+def test_release_reads_records_once_and_counts_them_apart_from_their_sorting(spark):
+    fields = "cicid long, i94yr int, i94mon int, i94res int, i94addr string, gender string, i94bir int"
+    records = spark.createDataFrame([(1, 2016, 1, 5, "NY", "F", 31)], fields).dropDuplicates(["cicid"])
+    plan = publishing.anonymised_release(records)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("Scan ExistingRDD" in line for line in plan) == 1
+    # Copies are removed by sorting; what follows in the same task would be held beside it.
+    above = [plan[at - 1] for at, line in enumerate(plan) if "SortAggregate" in line]
+    assert above and all("Exchange" in line for line in above)
