@@ -25,7 +25,7 @@ from landfall.llm.likelihood import score_texts
 from landfall.llm.near_copies import drop_near_copies, near_copy_groups, shingle_set
 from landfall.llm.passages import DIFFERENCE_COVERS, cut_repeated_passages
 from landfall.llm.repetition import acceptable, measure_repetition, too_short_or_repetitive
-from landfall.llm.substrings import _mark, _surroundings, cut_repeated_strings
+from landfall.llm.substrings import SURROUNDINGS, _by_whole_groups, _gram_hashes, _mark, _surroundings, cut_repeated_strings
 from landfall.llm.tokens import SPLIT_PATTERN, decode_ids, encode_texts, rank_file_data, read_ranks
 from landfall.llm.toxicity import score_toxicity, train_toxicity
 
@@ -94,6 +94,34 @@ def test_repeated_strings(docs, texts, nothing, crowd):
     assert cut_repeated_strings(nothing).count() == 0
 
 
+def test_equal_grams_share_a_hash_anywhere():
+    values = np.array([3, 1, 4, 1, 5, 9, 2, 6] * 6 + [7] + [3, 1, 4, 1, 5, 9, 2, 6] * 6, np.uint64)
+    for size in range(1, 20):
+        hashes = _gram_hashes(values, size)
+        grams = [tuple(values[i : i + size].tolist()) for i in range(len(values) - size + 1)]
+        assert len(hashes) == len(grams) and len({*zip(grams, hashes.tolist())}) == len({*grams}) == len({*hashes.tolist()})
+
+
+def test_repeated_strings_are_sought_in_small_pieces():
+    pick = random.Random(4)
+    texts = [pick.randbytes(20_000) for _ in range(60)]
+    groups = [(k, 2 * k + j, 0, 20_000 - 59, 0, False, t) for k, t in enumerate(texts) for j in (0, 1)]
+    columns = [pa.array(c, t) for c, t in zip(zip(*groups), (pa.int64(), pa.int64(), *3 * [pa.int32()], pa.bool_(), pa.binary()))]
+    found = list(_by_whole_groups(60)(iter([pa.RecordBatch.from_arrays(columns, SURROUNDINGS.names)])))
+    assert len(found) > 4 and max(b.num_rows for b in found) <= 30
+    rows = sorted(tuple(r.values()) for b in found for r in b.to_pylist())
+    assert rows == [(i, 0, 20_000 - 59) for i in range(120)]
+
+
+def test_repeated_strings_of_rows_without_an_id_or_with_a_repeated_one(spark):
+    one, two, three = ("".join(random.Random(k).choices("abcdefgh", k=90)) for k in range(3))
+    rows = [(None, one), (1, one), (2, two), (2, two), (3, None), (4, ""), (5, three + "-" + three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = cut_repeated_strings(docs, length=60).collect()
+    removed = sorted((r.doc_id or 0, r.cut.n_bytes, r.cut.n_removed) for r in got)
+    assert removed == [(0, 90, 0), (1, 90, 0), (2, 90, 90), (2, 90, 90), (3, 0, 0), (4, 0, 0), (5, 181, 180)]
+
+
 def test_a_common_line_is_spread_over_tasks():
     pick = random.Random(3)
     noise = ["".join(pick.choices("abcdefgh", k=100)) for _ in range(600)]
