@@ -18,9 +18,10 @@ def anonymised_release(facts: DataFrame, k: int = 10) -> DataFrame:
     counts travellers; the others add up its groups, and carry along those already released.
 
     Records are dealt out before they are counted, so that no task holds its groups beside what
-    made the records. The groups are dealt out by what all levels but the last show, which leaves
-    few together, however many travellers there are. Both use as many tasks as the session's
-    shuffles, also where Spark would join small ones.
+    made the records. Those with the same traits go out in shares, one for every four tasks: more of
+    them are counted together, and a very large group is still spread. The groups are dealt out by
+    what all levels but the last show, which leaves few together, however many travellers there are.
+    Both use as many tasks as the session's shuffles, also where Spark would join small ones.
     """
     nothing = F.lit(None)
     coarser: list[dict[str, Column]] = [
@@ -30,11 +31,14 @@ def anonymised_release(facts: DataFrame, k: int = 10) -> DataFrame:
     ]
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     enough = F.col("travellers") >= k
-    dealt = facts.repartition(tasks, *facts.columns).withColumnRenamed("i94bir", "age")
+    records = facts.withColumnRenamed("i94bir", "age")
+    others = [c for c in records.columns if c not in TRAITS]
+    share = F.pmod(F.xxhash64(F.lit(0), *others), F.lit(max(1, tasks // 4))).alias("share")
+    dealt = records.select(share, *TRAITS).repartition(tasks, "share", *TRAITS)
     groups = dealt.groupBy(*TRAITS).agg(F.count("*").alias("travellers"))
     decade = (F.floor(F.col("age") / 10) * 10).try_cast("int")
+    groups = groups.repartition(tasks, "i94yr", "i94mon", "i94res", "gender", decade)
     groups = groups.withColumns({"level": F.when(enough, 0), "decade": decade})
-    groups = groups.repartition(tasks, "i94yr", "i94mon", "i94res", "gender", "decade")
     for level, change in enumerate(coarser, 1):
         shown = {trait: F.when(F.col("level").isNull(), to).otherwise(F.col(trait)) for trait, to in change.items()}
         groups = groups.withColumns(shown).groupBy("level", "decade", *TRAITS)

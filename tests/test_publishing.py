@@ -70,3 +70,25 @@ def test_release_reads_records_once_and_counts_them_apart_from_their_sorting(spa
     # Copies are removed by sorting; what follows in the same task would be held beside it.
     above = [plan[at - 1] for at, line in enumerate(plan) if "SortAggregate" in line]
     assert above and all("Exchange" in line for line in above)
+
+
+def test_release_sends_records_to_be_counted_without_their_ids(spark):
+    fields = "cicid long, i94yr int, i94mon int, i94res int, i94addr string, gender string, i94bir int"
+    records = spark.createDataFrame([(1, 2016, 1, 5, "NY", "F", 31)], fields).dropDuplicates(["cicid"])
+    plan = publishing.anonymised_release(records)._jdf.queryExecution().executedPlan().toString().splitlines()
+    last = next(at for at, line in enumerate(plan) if "SortAggregate" in line)
+    assert "Exchange" in plan[last - 1] and "cicid" not in plan[last - 1]
+    # Only four exchanges follow the removal of copies: records, their counts, and the levels' groups.
+    assert sum("Exchange" in line for line in plan[:last]) == 4
+
+
+def test_release_of_a_large_group_of_nulls_and_of_nothing(spark):
+    fields = "cicid long, i94yr int, i94mon int, i94res int, i94addr string, gender string, i94bir int"
+    large = [(i, 2016, 1, 5, "NY", "F", 31) for i in range(900)]
+    nulls = [(1000 + i, *6 * [None]) for i in range(12)]
+    nameless = [(None, 2016, 2, 5, "ny", None, -1)] * 10
+    got = publishing.anonymised_release(spark.createDataFrame(large + nulls + nameless, fields).repartition(5))
+    assert {tuple(r) for r in got.collect()} == {
+        (0, 2016, 1, 5, "NY", "F", 31, 900), (0, *6 * [None], 12), (0, 2016, 2, 5, "ny", None, -1, 10),
+    }
+    assert publishing.anonymised_release(spark.createDataFrame([], fields)).count() == 0
